@@ -115,8 +115,11 @@ def blank(line: Column) -> Column:
     return F.trim(line, F.lit(" \t\r\n")) == ""
 
 
-def event_scan_strict(lines: DataFrame) -> DataFrame:
-    """Blank lines skipped; any other line that does not parse fails the read.
+MALFORMED_LINE = "malformed JSON line"
+
+
+def strict_parse(lines: DataFrame) -> DataFrame:
+    """:func:`parse_events` of the non-blank lines; a line that does not parse fails the query.
 
     The failure is raised inside the scan itself, so no partial result is
     returned and nothing downstream runs on a bad input.
@@ -125,6 +128,11 @@ def event_scan_strict(lines: DataFrame) -> DataFrame:
     checked = parsed.withColumn(
         "parsed",
         F.when(F.col("parsed"), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("malformed JSON line in "), F.col("source_file"),
+            F.raise_error(F.concat(F.lit(MALFORMED_LINE + " in "), F.col("source_file"),
                                    F.lit(" at line "), F.col("line_no").cast("string")))))
-    return checked.filter(F.col("parsed")).select(*[c for c in SCAN_COLUMNS if c != "parsed"])
+    return checked.filter(F.col("parsed"))
+
+
+def event_scan_strict(lines: DataFrame) -> DataFrame:
+    """Blank lines skipped; any other line that does not parse fails the read."""
+    return strict_parse(lines).select(*[c for c in SCAN_COLUMNS if c != "parsed"])
