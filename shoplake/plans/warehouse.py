@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from shoplake.functions import rules
 from shoplake.functions.text import iso_date_prefix
@@ -72,10 +73,16 @@ def _known(since: str) -> Column:
 
 
 def classify_lines(lines: DataFrame, customer_master: DataFrame, product_master: DataFrame,
-                   prior: PriorState | None = None) -> DataFrame:
-    """Every line with the parts of its fate that do not depend on other batches."""
-    parsed = parse_events(spread(lines, "arrival"))
-    starts = lines.groupBy("source_file").agg(F.min("arrival").alias("batch_start"))
+                   prior: PriorState | None = None, parsed: DataFrame | None = None) -> DataFrame:
+    """Every line with the parts of its fate that do not depend on other batches.
+
+    ``parsed`` is the parse of ``lines`` when the caller already holds it; the
+    key counts below and the joins that bring them back all read it, so a
+    caller that materialises the result persists the parse first.
+    """
+    if parsed is None:
+        parsed = parse_events(spread(lines, "arrival"))
+    starts = parsed.groupBy("source_file").agg(F.min("arrival").alias("batch_start"))
     df = parsed.join(starts, "source_file")
     df = (df.join(first_delivery(customer_master, "customer_id", "_customer_since"), "customer_id", "left")
             .join(first_delivery(product_master, "product_id", "_product_since"), "product_id", "left"))
@@ -168,7 +175,9 @@ def run_batches(lines: DataFrame, customer_master: DataFrame, product_master: Da
                 prior: PriorState | None = None) -> LoadOutcome:
     """Classify and settle every batch in ``lines``; nothing is written."""
     prior = prior or PriorState()
-    classified = cut_lineage(classify_lines(lines, customer_master, product_master, prior))
+    parsed = parse_events(spread(lines, "arrival")).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = cut_lineage(classify_lines(lines, customer_master, product_master, prior, parsed))
+    parsed.unpersist()
     verdict, conflicts, failed = settle_batches(classified)
     committed = ~F.col("batch_start").isin(failed) if failed else F.lit(True)
     plain = (classified.filter(~F.col("in_shared"))

@@ -1,0 +1 @@
+"""The incremental load driven by Structured Streaming."""

@@ -1,0 +1,56 @@
+"""Landed files read as a stream, each file one micro-batch of the incremental load.
+
+The stream reads Parquet files of landed lines (arrival, landing_date,
+source_file, line_no, line) from a folder, one file per micro-batch, oldest
+first.  Each micro-batch runs :meth:`WarehouseLake.load` with ``resume`` on,
+so a micro-batch that is replayed after a stop skips the files that already
+committed, and the stream's checkpoint makes a restart continue with the
+first file it has not finished.  After every committed micro-batch the net
+daily report is current: the load appends per-day partial sums, and the
+report is their total.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplake.plans.incremental import WarehouseLake
+from shoplake.sources.tables import SCHEMAS
+
+LINES_SCHEMA = SCHEMAS["order_event_lines"]
+
+
+class StopStream(RuntimeError):
+    """Raised inside a micro-batch to stop the stream, as a crash would."""
+
+
+def stream_load(spark: SparkSession, landed: str, customer_master: DataFrame, product_master: DataFrame,
+                lake_root: str, checkpoint: str, stop_after_batches: int | None = None,
+                files_per_batch: int = 1) -> WarehouseLake:
+    """Consume every landed file not yet processed, then stop; returns the lake.
+
+    ``stop_after_batches`` makes the stream fail after that many micro-batches
+    of this start, to exercise restarts.
+    """
+    lake = WarehouseLake(spark, lake_root)
+    seen = {"n": 0}
+
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        if stop_after_batches is not None and seen["n"] >= stop_after_batches:
+            raise StopStream(f"stopped before micro-batch {epoch_id}")
+        lake.load(batch.select("arrival", "landing_date", "source_file", "line_no", "line"),
+                  customer_master, product_master, resume=True)
+        seen["n"] += 1
+
+    source = (spark.readStream.schema(LINES_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_batch)
+              .parquet(landed))
+    query = (source.writeStream.foreachBatch(each)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True)
+             .start())
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return lake
