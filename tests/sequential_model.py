@@ -9,6 +9,7 @@ hand-built inputs.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import json
 import math
 import re
@@ -57,6 +58,10 @@ def _valid_date(text):
         return None
 
 
+def _cents(v):
+    return decimal.Decimal(str(v)).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+
+
 def measure_reason(obj):
     for name in ("revenue", "quantity", "status"):
         v = obj.get(name)
@@ -153,7 +158,7 @@ def run_load(lines, customer_master, product_master, state=None):
                             "order_id": oid, "event_id": key,
                             "customer_id": obj["customer_id"], "product_id": obj["product_id"],
                             "order_date": _valid_date(obj["event_time"]), "status": obj["status"],
-                            "revenue": obj["revenue"], "quantity": int(obj["quantity"]),
+                            "revenue": _cents(obj["revenue"]), "quantity": int(obj["quantity"]),
                             "landing_date": ln["landing_date"],
                         }
                         inserted += 1
@@ -171,3 +176,60 @@ def run_load(lines, customer_master, product_master, state=None):
                      "inserted": inserted, "duplicates": duplicates, "rejected": rejected,
                      "fact_orders": len(fact)})
     return rows, state
+
+
+def silver_model(lines, customers, products):
+    """Silver cleansing line by line: returns (clean, rejected, duplicates, events)."""
+    clean, rejected, seen, duplicates, events = [], [], set(), 0, 0
+    for ln in sorted(lines, key=lambda r: r["arrival"]):
+        obj = parse_line(ln["line"])
+        if obj is None:
+            continue
+        events += 1
+        oid = obj.get("order_id")
+        if not isinstance(oid, str) or oid == "":
+            rejected.append((ln["arrival"], "missing field: order_id"))
+            continue
+        if oid in seen:
+            duplicates += 1
+            continue
+        seen.add(oid)
+        reason = _silver_reason(obj, customers, products)
+        if reason:
+            rejected.append((ln["arrival"], reason))
+        else:
+            clean.append(ln["arrival"])
+    return clean, rejected, duplicates, events
+
+
+def _silver_number(v, name):
+    if v is None:
+        return None, f"missing field: {name}"
+    if _is_number(v):
+        return v, None
+    if isinstance(v, str):
+        if name == "revenue" and re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*", v):
+            return float(v), None
+        if name == "quantity" and re.fullmatch(r"[0-9]+", v):
+            return int(v), None
+    return None, f"invalid type: {name}"
+
+
+def _silver_reason(obj, customers, products):
+    rev, err = _silver_number(obj.get("revenue"), "revenue")
+    if err:
+        return err
+    if rev < 0:
+        return "invalid measure or status"
+    qty, err = _silver_number(obj.get("quantity"), "quantity")
+    if err:
+        return err
+    if int(qty) <= 0:
+        return "invalid measure or status"
+    for name, known, label in (("customer_id", customers, "customer"), ("product_id", products, "product")):
+        v = obj.get(name)
+        if v is None:
+            return f"missing field: {name}"
+        if v not in known:
+            return f"unknown {label}"
+    return None
