@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.money import COMPLETED, RETURNED, mean_money, net_amount, percent, round_money
 
-_NET = net_amount(F.col("status"), F.col("revenue"))
+
+
+def _net():
+    return net_amount(F.col("status"), F.col("revenue"))
 
 
 def net_daily_sales(fact: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def net_daily_sales(fact: DataFrame) -> DataFrame:
     completed = F.col("status") == COMPLETED
     per_day = fact.groupBy("order_date").agg(
         F.count("*").alias("orders"),
-        F.sum(_NET).alias("_net"),
+        F.sum(_net()).alias("_net"),
         F.sum(F.when(completed, F.col("revenue"))).alias("_completed_revenue"),
         F.count_if(completed).alias("_completed"),
         F.count_if(F.col("status") == RETURNED).alias("returns"))
@@ -36,7 +39,7 @@ def daily_partials(fact: DataFrame) -> DataFrame:
     """Per-day partial sums of the net daily report; partials of disjoint fact rows add up."""
     completed = F.col("status") == COMPLETED
     return fact.groupBy("order_date").agg(
-        F.count("*").alias("orders"), F.sum(_NET).alias("net"),
+        F.count("*").alias("orders"), F.sum(_net()).alias("net"),
         F.sum(F.when(completed, F.col("revenue"))).alias("completed_revenue"),
         F.count_if(completed).alias("completed"),
         F.count_if(F.col("status") == RETURNED).alias("returns"))
@@ -59,7 +62,7 @@ def net_category_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
     """category, orders, net_revenue, return_rate_pct over facts with a product row; by net revenue."""
     joined = fact.join(products.select("product_id", "category"), "product_id", "inner")
     per = joined.groupBy("category").agg(
-        F.count("*").alias("orders"), F.sum(_NET).alias("_net"),
+        F.count("*").alias("orders"), F.sum(_net()).alias("_net"),
         F.count_if(F.col("status") == RETURNED).alias("_returned"))
     return (per.select("category", "orders", round_money(F.col("_net")).alias("net_revenue"),
                        percent(F.col("_returned"), F.col("orders")).alias("return_rate_pct"))
@@ -73,7 +76,7 @@ def net_customer_segments(fact: DataFrame, customers: DataFrame) -> DataFrame:
     large customer does not load a single task), then per segment and region.
     """
     joined = fact.join(customers.select("customer_id", "segment", "region"), "customer_id", "inner")
-    per_customer = joined.groupBy("segment", "region", "customer_id").agg(F.sum(_NET).alias("_net"))
+    per_customer = joined.groupBy("segment", "region", "customer_id").agg(F.sum(_net()).alias("_net"))
     per = per_customer.groupBy("segment", "region").agg(
         F.count("*").alias("active_customers"), F.sum("_net").alias("_net"))
     return (per.select("segment", "region", "active_customers",
@@ -85,7 +88,7 @@ def net_customer_segments(fact: DataFrame, customers: DataFrame) -> DataFrame:
 def net_monthly_growth(fact: DataFrame) -> DataFrame:
     """month, net_revenue, mom_growth_pct against the latest earlier month with rows."""
     monthly = fact.groupBy(F.date_format("order_date", "yyyy-MM").alias("month")).agg(
-        F.sum(_NET).alias("_net"))
+        F.sum(_net()).alias("_net"))
     # One row per month, so an unpartitioned window is small.
     prev = F.lag("_net").over(Window.orderBy("month"))
     return (monthly.withColumn("_prev", prev)
@@ -97,7 +100,7 @@ def net_monthly_growth(fact: DataFrame) -> DataFrame:
 def late_arrival_profile(fact: DataFrame) -> DataFrame:
     """days_late (landing day minus order date), orders, net_revenue; by days_late."""
     days = F.datediff("landing_date", "order_date").cast("int")
-    per = fact.groupBy(days.alias("days_late")).agg(F.count("*").alias("orders"), F.sum(_NET).alias("_net"))
+    per = fact.groupBy(days.alias("days_late")).agg(F.count("*").alias("orders"), F.sum(_net()).alias("_net"))
     return per.select("days_late", "orders", round_money(F.col("_net")).alias("net_revenue")).orderBy("days_late")
 
 
