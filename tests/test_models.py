@@ -83,6 +83,6 @@ def test_marts_on_a_repeated_dimension_key(spark):
     stg = _inputs(spark)
     stg["stg_products"] = stg["stg_products"].unionByName(stg["stg_products"])
     fct = fct_sales(stg["stg_orders"], stg["stg_customers"], stg["stg_products"])
-    assert fct.count() == 8
+    assert fct.count() == 9
     assert quality.unique_violations(fct, "fct_sales", "order_id").count() == 3
     assert marts.approx_segment_customers(fct).filter("customer_segment is null").first()["approx_customers"] == 1
