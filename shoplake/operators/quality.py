@@ -119,7 +119,7 @@ def gold_quality_checks(silver: DataFrame, gold: DataFrame, marts: dict[str, Dat
                    | F.col("category").isNull() | F.col("unit_cost").isNull()).alias("missing_references"),
         F.sum("revenue").alias("_revenue"), F.sum("estimated_profit").alias("_profit"))
     s = silver.agg(F.count("*").alias("_silver_rows"))
-    off = _exact_mismatches(marts, g)
+    off = exact_mismatches(marts, g)
     return (g.crossJoin(s).crossJoin(off).select(
         (F.col("_rows") == F.col("_silver_rows")).alias("rows_conserved"),
         (F.col("_rows") - F.col("_ids")).alias("duplicate_orders"),
@@ -127,7 +127,7 @@ def gold_quality_checks(silver: DataFrame, gold: DataFrame, marts: dict[str, Dat
         (F.col("_bad_marts") == 0).alias("marts_reconciled")))
 
 
-def _exact_mismatches(marts: dict[str, DataFrame], g: DataFrame) -> DataFrame:
+def exact_mismatches(marts: dict[str, DataFrame], g: DataFrame) -> DataFrame:
     totals = mart_totals(marts).crossJoin(g.select("_rows", "_revenue", "_profit"))
     ok = ((F.col("total_orders") == F.col("_rows")) & (F.col("total_revenue") == F.col("_revenue"))
           & (F.col("total_profit") == F.col("_profit")))

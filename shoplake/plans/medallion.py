@@ -107,7 +107,7 @@ def run_gate(silver: DataFrame, layers: dict[str, DataFrame]) -> dict:
     """
     gold = layers["gold_sales"]
     checks = quality.gold_quality_checks(silver, gold, _marts(layers))
-    checks = checks.crossJoin(quality._exact_mismatches(_marts(layers), gold.agg(
+    checks = checks.crossJoin(quality.exact_mismatches(_marts(layers), gold.agg(
         F.count("*").alias("_rows"), F.sum("revenue").alias("_revenue"),
         F.sum("estimated_profit").alias("_profit"))).select("_bad_names"))
     totals = gold.agg(F.count("*").alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue"),
