@@ -26,6 +26,7 @@ from shoplake.llm.text import WordHashes, map_texts, read_documents, stage, utf8
 WIDTH, PERCENT = 5, 80  # words in a shingle; least Jaccard similarity of a link
 BLOCK = 256  # documents of each of the two sides compared in one task at a time
 TOGETHER = 2_000_000  # shingles held while looking for common ones
+SPREAD = 256  # remainders by which the shingles of a set are counted
 BROADCAST_IDS = 2_000_000  # ids that may be broadcast: 16 MB
 
 
@@ -68,7 +69,7 @@ def common_shingles(docs: DataFrame, share: float = 1 / 20_000) -> tuple[np.ndar
 
 
 def prefixes(docs: DataFrame) -> DataFrame:
-    """doc_id, number of shingles, 128 bits of the set, and its prefix."""
+    """doc_id, number of shingles, 128 bits of the set, its prefix, and how many shingles each of 256 remainders has."""
     common, size = docs.sparkSession.sparkContext.broadcast(common_shingles(docs)), PERCENT / 100
 
     def run(batches):
@@ -84,10 +85,12 @@ def prefixes(docs: DataFrame) -> DataFrame:
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                     rank = np.where(known[at] == found, counts[at] + np.uint64(1), rank)
                 first = found[np.lexsort((found, rank))[:keep]]
-                rows.append((doc, n, xxhash.xxh3_128_digest(found.tobytes()), first.view(np.int64).tolist()))
+                spread = np.bincount((found % np.uint64(SPREAD)).astype(np.int64), minlength=SPREAD)
+                rows.append((doc, n, xxhash.xxh3_128_digest(found.tobytes()), first.view(np.int64).tolist(),
+                             np.minimum(spread, 255).astype(np.uint8).tobytes()))
             yield rows
 
-    return stage(map_texts(docs.select("doc_id", "text"), "doc_id long, n long, same binary, prefix array<long>", run), "prefixes")
+    return stage(map_texts(docs.select("doc_id", "text"), "doc_id long, n long, same binary, prefix array<long>, spread binary", run), "prefixes")
 
 
 def least_shared(low: Column, high: Column) -> Column:
@@ -100,18 +103,37 @@ def least_shared(low: Column, high: Column) -> Column:
     return t / (1 + t) * (low + high) - t * high - F.lit(1e-6)
 
 
-def groups(shared: DataFrame) -> DataFrame:
+def groups(shared: DataFrame, sizes: DataFrame) -> DataFrame:
     """(doc_id, n, grp): each document under the hub that most of its prefix names, if it is close enough."""
-    votes = shared.groupBy("doc_id", "n", "hub").agg(F.count("*").alias("votes"))
-    best = stage(votes.groupBy("doc_id", "n").agg(F.max(F.struct("votes", -F.col("hub.doc_id"), "hub")).alias("best"))
-                 .select("doc_id", "n", "best.votes", F.col("best.hub.doc_id").alias("hub"), F.col("best.hub.n").alias("hub_n")), "hubs")
+    votes = shared.groupBy("doc_id", "hub").agg(F.count("*").alias("votes"))
+    best = votes.groupBy("doc_id").agg(F.max(F.struct("votes", (-F.col("hub")).alias("hub"))).alias("best"))
+    best = stage(best.select("doc_id", "best.votes", (-F.col("best.hub")).alias("hub")).join(sizes, "doc_id"), "hubs")
+    hubs = best.where("hub = doc_id").select("hub", F.col("n").alias("hub_n"))
     small, large = F.least("n", "hub_n"), F.greatest("n", "hub_n")
-    near = best.where((F.col("hub") != F.col("doc_id")) & (100 * small >= PERCENT * large) & (F.col("votes") >= 0.5 * least_shared(small, large)))
-    hubs = best.where("hub = doc_id").select("hub")
-    near = near.join(hubs, "hub").select("doc_id", F.col("hub").alias("grp"))
+    near = (best.where("hub <> doc_id").join(hubs, "hub")
+            .where((100 * small >= PERCENT * large) & (F.col("votes") >= 0.5 * least_shared(small, large)))
+            .select("doc_id", F.col("hub").alias("grp")))
     return stage(best.select("doc_id", "n").join(near, "doc_id", "left").withColumn("grp", F.coalesce("grp", "doc_id")), "groups")
 
 
+def may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of single documents whose sets can overlap enough.
+
+    Two sets share at most the smaller of their counts for each remainder.
+    """
+    def run(batches):
+        for batch in batches:
+            table = lambda c: np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SPREAD)
+            least = np.minimum(table("spread_a"), table("spread_b"))
+            both, sizes = least.sum(1, dtype=np.int64), np.array(batch.column("sizes"))
+            keep = (100 * both >= PERCENT * (sizes - both)) | (least == 255).any(1)
+            yield [pair for pair, kept in zip(zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()), keep) if kept]
+
+    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("spread").alias(f"spread_{x}"))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("sizes", F.col("n_a") + F.col("n_b"))
+    return map_texts(joined.select("a", "b", "sizes", "spread_a", "spread_b"), "a long, b long", run)
+
+
 def _links(table: pa.Table) -> pa.Table:
     """Star-shaped trees over the linked documents of one block."""
     hashes, sets = WordHashes(), {}
@@ -140,20 +162,21 @@ def _links(table: pa.Table) -> pa.Table:
 
 def links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b): edges that connect exactly the documents that chains of links connect."""
-    posts = sets.select(F.explode("prefix").alias("shingle"), "doc_id", "n")
-    hubs = posts.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("hub"), F.count("*").alias("docs")).where("docs > 1")
+    posts = sets.select(F.explode("prefix").alias("shingle"), "doc_id")
+    hubs = posts.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.count("*").alias("docs")).where("docs > 1")
     shared = stage(posts.join(hubs.select("shingle", "hub"), "shingle"), "shared-shingles")
-    grouped = groups(shared)
+    grouped = groups(shared, sets.select("doc_id", "n"))
     sizes = grouped.groupBy("grp").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.count("*").alias("docs"))
 
-    index = shared.select("shingle", "doc_id").join(grouped.select("doc_id", "grp"), "doc_id").select("shingle", "grp").distinct()
-    met = index.toDF("shingle", "a").join(index.toDF("shingle", "b"), "shingle").where("a < b").groupBy("a", "b").agg(F.count("*").alias("met"))
-    side = lambda x: sizes.select(F.col("grp").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("low", "high", "docs")])
-    close = (met.join(side("a"), "a").join(side("b"), "b")
-             .where("100 * high_a >= {0} * low_b and 100 * high_b >= {0} * low_a".format(PERCENT))
-             .where(F.col("met") >= least_shared(F.least("low_a", "low_b"), F.greatest("high_a", "high_b")))
-             .select("a", "b", (F.col("docs_a") + F.col("docs_b")).alias("docs")))
-    pairs = stage(close.unionAll(sizes.where("docs > 1").select("grp", "grp", "docs")), "group-pairs")
+    index = shared.select("shingle", "doc_id").join(grouped, "doc_id").groupBy("shingle", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    side = lambda table, x: table.select(*[F.col(c).alias(x if c == "grp" else c if c == "shingle" else f"{c}_{x}") for c in table.columns])
+    alike = f"a < b and 100 * high_a >= {PERCENT} * low_b and 100 * high_b >= {PERCENT} * low_a"
+    met = side(index, "a").join(side(index, "b"), "shingle").where(alike).groupBy("a", "b").agg(F.count("*").alias("met"))
+    close = stage(met.join(side(sizes, "a"), "a").join(side(sizes, "b"), "b").where(alike)
+                  .where(F.col("met") >= least_shared(F.least("low_a", "low_b"), F.greatest("high_a", "high_b")))
+                  .select("a", "b", (F.col("docs_a") + F.col("docs_b")).alias("docs")), "close-groups")
+    single = may_link(close.where("docs = 2").select("a", "b"), sets).withColumn("docs", F.lit(2).cast("long"))
+    pairs = stage(close.where("docs > 2").unionByName(single).unionAll(sizes.where("docs > 1").select("grp", "grp", "docs")), "group-pairs")
 
     sides = pairs.select("a", "b", "docs", F.explode(F.array_distinct(F.array("a", "b"))).alias("grp"))
     parts = F.ceil(F.col("docs") / BLOCK).cast("int")
@@ -179,7 +202,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     sets = prefixes(docs).dropDuplicates(["doc_id"])
     copies = sets.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
-    firsts = sets.join(copies.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", "n", "prefix")
+    firsts = sets.join(copies.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", "n", "prefix", "spread")
     found = components(links(docs, firsts)).select(F.col("node").alias("first"), "component")
     named = copies.join(found, "first", "left").select("same", F.coalesce("component", "first").alias("component"))
     return (sets.select("doc_id", "n", "same").join(named, "same", "left")
