@@ -1,7 +1,7 @@
 """Validation rules as ordered reason expressions.
 
 Each rule list is a chain of ``when`` clauses without ``otherwise``: the first
-failing rule names the reason and a row that passes every rule gets null.
+failing rule names the reason, a number too large for its column among them, and a row that passes every rule gets null.
 The member types come from :func:`shoplake.sources.events.parse_events`.
 """
 
@@ -42,11 +42,11 @@ def warehouse_measure_reason() -> Column:
     """revenue, then quantity, then status; JSON numbers and an exact status are required."""
     revenue = (F.when(absent("revenue"), missing_field("revenue"))
                .when(F.col("t_revenue") != "number", invalid_type("revenue"))
-               .when(F.col("n_revenue") < 0, INVALID))
+               .when((F.col("n_revenue") < 0) | F.col("v_revenue").isNull(), INVALID))
     qty = F.col("d_quantity")
     quantity = (F.when(absent("quantity"), missing_field("quantity"))
                 .when(F.col("t_quantity") != "number", invalid_type("quantity"))
-                .when((F.col("n_quantity") <= 0) | (qty != F.floor(qty)), INVALID))
+                .when((F.col("n_quantity") <= 0) | (qty != F.floor(qty)) | F.col("v_quantity").isNull(), INVALID))
     status = (F.when(absent("status"), missing_field("status"))
               .when(F.col("t_status") != "string", invalid_type("status"))
               .when(~F.col("status").isin(*STATUSES), INVALID))
@@ -73,7 +73,7 @@ def event_time_reason() -> Column:
 
 
 # Silver accepts a revenue string holding a decimal number, surrounding white space allowed.
-SILVER_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
+SILVER_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*\z"
 
 
 def silver_revenue() -> Column:
@@ -87,7 +87,7 @@ def silver_revenue() -> Column:
 def silver_quantity_value() -> Column:
     """Quantity as Silver reads it: a JSON number or a string of digits, exact."""
     text = F.col("s_quantity")
-    from_text = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("decimal(38,10)"))
+    from_text = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("decimal(38,10)"))
     return F.when(F.col("t_quantity") == "number", F.col("d_quantity")).otherwise(from_text)
 
 
@@ -96,15 +96,15 @@ def silver_measure_reason() -> Column:
     quantity = silver_quantity_value()
     r = (F.when(absent("revenue"), missing_field("revenue"))
          .when(revenue.isNull(), invalid_type("revenue"))
-         .when(revenue < 0, INVALID))
+         .when((revenue < 0) | silver_clean_revenue().isNull(), INVALID))
     q = (F.when(absent("quantity"), missing_field("quantity"))
          .when(quantity.isNull(), invalid_type("quantity"))
-         .when(F.floor(quantity) < 1, INVALID))
+         .when((F.floor(quantity) < 1) | silver_clean_quantity().isNull(), INVALID))
     return F.coalesce(r, q)
 
 
 def silver_clean_revenue() -> Column:
-    return F.round(silver_revenue(), 2).cast(MONEY)
+    return F.round(silver_revenue(), 2).try_cast(MONEY)
 
 
 def silver_clean_quantity() -> Column:

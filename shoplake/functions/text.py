@@ -9,19 +9,19 @@ from pyspark.sql.types import DecimalType
 from shoplake.functions.money import MONEY
 
 # A plain decimal number: optional sign, digits, and optionally a point with digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A non-empty run of ASCII digits.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # Calendar date layouts accepted from text.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SLASH_DATE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SLASH_DATE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 
 
 def plain_decimal(text: Column, scale_to: DecimalType = MONEY) -> Column:
     """The text, surrounding spaces ignored, as a decimal rounded half away from zero; else null."""
     t = F.trim(text)
     exact = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(DecimalType(38, 10)))
-    return F.round(exact, scale_to.scale).cast(scale_to)
+    return F.round(exact, scale_to.scale).try_cast(scale_to)
 
 
 def plain_whole_number(text: Column) -> Column:

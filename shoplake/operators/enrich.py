@@ -18,6 +18,10 @@ SALES_COLUMNS = ("order_id", "event_id", "order_date", "order_status", "customer
                  "total_cost", "estimated_profit")
 
 
+# What the error of a strict cast begins with.
+NOT_A_DATE, NOT_A_COST = "not a date: ", "not a cost: "
+
+
 def cost_and_profit(quantity: Column, revenue: Column, unit_cost: Column) -> list[Column]:
     cost = quantity * unit_cost
     return [round_money(cost).alias("total_cost"), round_money(revenue - cost).alias("estimated_profit")]
@@ -38,9 +42,11 @@ def gold_sales(silver: DataFrame, customers: DataFrame, products: DataFrame) ->
     c = customers.select("customer_id", "region", F.col("segment").alias("customer_segment"))
     p = products.select("product_id", "category", F.col("unit_cost").alias("_cost_text"))
     df = silver.join(c, "customer_id", "left").join(p, "product_id", "left")
-    order_date = _strict(iso_date_prefix(F.col("event_time")), F.col("event_time"), "not a date: ")
-    unit_cost = _strict(F.trim(F.col("_cost_text")).try_cast(MONEY), F.col("_cost_text"), "not a cost: ")
-    df = df.withColumn("order_date", order_date).withColumn("unit_cost", unit_cost)
+    order_date = _strict(iso_date_prefix(F.col("event_time")), F.col("event_time"), NOT_A_DATE)
+    unit_cost = _strict(F.trim(F.col("_cost_text")).try_cast(MONEY), F.col("_cost_text"), NOT_A_COST)
+    # The filter keeps the check in plans that never use the date.
+    df = df.withColumn("order_date", order_date).where(F.col("event_time").isNull() | F.col("order_date").isNotNull())
+    df = df.withColumn("unit_cost", unit_cost)
     return df.select("order_id", "event_id", "order_date", F.col("status").alias("order_status"),
                      "customer_id", "region", "customer_segment", "product_id", "category",
                      "quantity", "revenue", "unit_cost",

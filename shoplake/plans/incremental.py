@@ -27,7 +27,7 @@ from shoplake.operators import marts
 from shoplake.operators.dimensions import upsert_dimension
 from shoplake.operators.quality import warehouse_quality_report
 from shoplake.plans import warehouse as wh
-from shoplake.plans.warehouse_queries import run_summary
+from shoplake.plans.warehouse_queries import QualityCheckFailed, export_quality, run_summary
 from shoplake.session import cut_lineage, work_folder
 from shoplake.sources import lake
 from shoplake.sources import tables as T
@@ -52,10 +52,6 @@ class StopRequested(RuntimeError):
     """Raised when a run is asked to stop after a given write."""
 
 
-class QualityCheckFailed(RuntimeError):
-    """Raised after the quality report is written when any check is false."""
-
-
 @dataclass
 class Committed:
     ingests: list
@@ -191,12 +187,7 @@ class WarehouseLake:
                            [F.desc("net_revenue"), "segment", "region"])
         lake.export_report(marts.net_monthly_growth(fact), f"{out}/monthly_growth", ["month"])
         lake.export_record(run_summary(self.batches()), f"{out}/run_summary")
-        report = cut_lineage(warehouse_quality_report(fact, customers, products))
-        lake.export_record(report, f"{out}/quality_report")
-        row = report.first()
-        if not all(row.asDict().values()):
-            raise QualityCheckFailed(", ".join(k for k, v in row.asDict().items() if not v))
-
+        export_quality(warehouse_quality_report(fact, customers, products), f"{out}/quality_report")
 
 
 # ---------------------------------------------------------------- report queries

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from shoplake.functions.money import MONEY
 from shoplake.operators import marts, quality
 from shoplake.operators.dimensions import current_customers, current_products
+from shoplake.operators.enrich import NOT_A_COST, NOT_A_DATE
 from shoplake.operators.enrich import gold_sales as _gold_sales
 from shoplake.operators.keyed import spread
 from shoplake.operators.silver import SILVER_COLUMNS, silver_split
 from shoplake.operators.silver import silver_counts as _silver_counts
 from shoplake.operators.silver import silver_lost_corrections as _lost
-from shoplake.session import cut_lineage, work_folder
+from shoplake.session import cut_lineage, stored, work_folder
 from shoplake.sources import lake
 from shoplake.sources import tables as T
 from shoplake.sources.events import MALFORMED_LINE, parse_events, strict_parse
@@ -30,7 +31,8 @@ REFRESH_SCHEMA = ("outcome string, failed_step string, orders bigint, revenue de
 
 
 def _parsed(spark: SparkSession, tables: str) -> DataFrame:
-    return parse_events(spread(T.event_lines(spark, tables), "arrival"))
+    """The parsed lines, stored once: filters on parsed fields would otherwise repeat the parse."""
+    return stored(parse_events(spread(T.event_lines(spark, tables), "arrival")), "bronze")
 
 
 def _split(spark: SparkSession, tables: str):
@@ -69,7 +71,7 @@ def build_gold(silver: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 
 def _gold(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
-    return build_gold(silver_clean_orders(spark, tables), current_customers(T.customer_master(spark, tables)),
+    return build_gold(stored(silver_clean_orders(spark, tables), "silver"), current_customers(T.customer_master(spark, tables)),
                       current_products(T.product_master(spark, tables)))
 
 
@@ -170,7 +172,9 @@ def refresh(spark: SparkSession, lines: DataFrame, customer_master: DataFrame, p
         gold = cut_lineage(_gold_sales(silver, customers, products))
         layers = {"gold_sales": gold, **build_gold_marts(gold)}
         layers = {k: cut_lineage(v) if k != "gold_sales" else v for k, v in layers.items()}
-    except Exception:
+    except Exception as error:
+        if NOT_A_DATE not in str(error) and NOT_A_COST not in str(error):
+            raise
         return {**outcome, "failed_step": "gold build"}
     gate = run_gate(silver, layers)
     if not gate["passed"]:

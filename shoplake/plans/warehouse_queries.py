@@ -18,6 +18,8 @@ from shoplake.operators.dimensions import first_delivery
 from shoplake.operators.keyed import spread
 from shoplake.operators.quality import warehouse_quality_report as _quality
 from shoplake.plans import warehouse as wh
+from shoplake.session import stored, work_folder
+from shoplake.sources import lake
 from shoplake.sources import tables as T
 from shoplake.sources.events import event_scan_strict as _strict
 from shoplake.sources.events import event_scan_tolerant as _tolerant
@@ -101,7 +103,10 @@ def warehouse_raw_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def warehouse_run_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return run_summary(_load(spark, tables).batches)
+    """The summary, also written as one JSON record."""
+    summary = stored(run_summary(_load(spark, tables).batches), "run-summary")
+    lake.export_record(summary, work_folder(spark, "run-summary-json"))
+    return summary
 
 
 def run_summary(batches: DataFrame) -> DataFrame:
@@ -120,20 +125,27 @@ def run_summary(batches: DataFrame) -> DataFrame:
                     "fact_orders")])
 
 
+def _reported(report: DataFrame, name: str, order: list) -> DataFrame:
+    """The report, computed once, and written as a CSV file with a header beside it."""
+    report = stored(report, name)
+    lake.export_report(report, work_folder(report.sparkSession, f"{name}-csv"), order)
+    return report
+
+
 def net_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
-    return marts.net_daily_sales(_fact(spark, tables))
+    return _reported(marts.net_daily_sales(_fact(spark, tables)), "net-daily-sales", ["order_date"])
 
 
 def net_category_performance(spark: SparkSession, tables: str) -> DataFrame:
-    return marts.net_category_performance(_fact(spark, tables), current_products(spark, tables))
+    return _reported(marts.net_category_performance(_fact(spark, tables), current_products(spark, tables)), "net-category-performance", [F.desc("net_revenue"), "category"])
 
 
 def net_customer_segments(spark: SparkSession, tables: str) -> DataFrame:
-    return marts.net_customer_segments(_fact(spark, tables), current_customers(spark, tables))
+    return _reported(marts.net_customer_segments(_fact(spark, tables), current_customers(spark, tables)), "net-customer-segments", [F.desc("net_revenue"), "segment", "region"])
 
 
 def net_monthly_growth(spark: SparkSession, tables: str) -> DataFrame:
-    return marts.net_monthly_growth(_fact(spark, tables))
+    return _reported(marts.net_monthly_growth(_fact(spark, tables)), "net-monthly-growth", ["month"])
 
 
 def late_arrival_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -145,7 +157,21 @@ def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def warehouse_quality_report(spark: SparkSession, tables: str) -> DataFrame:
-    return _quality(_fact(spark, tables), current_customers(spark, tables), current_products(spark, tables))
+    report = _quality(_fact(spark, tables), current_customers(spark, tables), current_products(spark, tables))
+    return export_quality(report, work_folder(spark, "quality-report-json"))
+
+
+class QualityCheckFailed(RuntimeError):
+    """A data check of the warehouse is false; the message names it."""
+
+
+def export_quality(report: DataFrame, path: str) -> DataFrame:
+    """Write the one-row report as a JSON record; then fail if any check is false."""
+    report = stored(report, "quality-report")
+    lake.export_record(report, path)
+    if failed := [check for check, passed in report.first().asDict().items() if not passed]:
+        raise QualityCheckFailed(", ".join(failed))
+    return report
 
 
 def unretried_reference_rejects(spark: SparkSession, tables: str) -> DataFrame:

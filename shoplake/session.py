@@ -64,6 +64,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, purpose: str):
+    """Write ``df`` as Parquet in the shared folder and read it back.
+
+    Later plans read only the columns they use and never repeat the work behind
+    them, also after the loss of an executor.
+    """
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return the copy.
 

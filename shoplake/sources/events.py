@@ -34,7 +34,7 @@ _SENTINEL_JSON = ',"\\u0001end-of-line\\u0001"]'
 SCAN_COLUMNS = ("arrival", "source_file", "line_no", "parsed") + TEXT_FIELDS + ("revenue_json", "quantity_json")
 
 # A scalar JSON value as written: number, string, or literal.
-_RAW_SCALAR = r'(-?[0-9][0-9.eE+-]*|"(?:[^"\\]|\\.)*"|null|true|false)'
+_RAW_SCALAR = r'(-?[0-9][0-9.eE+-]*|"[^"\\]*+(?:\\.[^"\\]*+)*+"|null|true|false)'
 
 
 def _member_type(member: Column) -> Column:
@@ -102,7 +102,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
     ]
     parsed = df.select(*out)
     return (parsed
-            .withColumn("v_revenue", F.round(F.col("d_revenue"), 2).cast(MONEY))
+            .withColumn("v_revenue", F.round(F.col("d_revenue"), 2).try_cast(MONEY))
             .withColumn("v_quantity", F.col("d_quantity").try_cast("int")))
 
 

@@ -1,4 +1,6 @@
-"""Silver cleansing and the Gold layer on made-up events."""
+"""Silver cleansing and the Gold layer on a made-up week of a small shop."""
+
+from decimal import Decimal
 
 import pytest
 
@@ -6,90 +8,88 @@ from lines import LINE_SCHEMA, REMOVE, customers, event, frames, landed, product
 from sequential_model import silver_model
 from shoplake.operators.dimensions import current_customers, current_products
 from shoplake.operators.silver import silver_counts, silver_split
-from shoplake.plans.medallion import build_gold, refresh, run_gate
+from shoplake.plans import medallion
+from shoplake.session import stored
 from shoplake.sources.events import parse_events
 
-KNOWN_C, KNOWN_P = ["C001", "C002"], ["P001", "P002"]
+SHOPPERS, GOODS = ["C100", "C200", "C300"], ["P70", "P71"]
 
 
-def _silver(spark, lines):
-    base = {"customer_id": "C001", "product_id": "P001", "revenue": 100, "quantity": 2,
-            "event_time": REMOVE, "ingested_at": REMOVE, "status": REMOVE}
-    built = [event(i, **{**base, **over}) for i, over in lines]
-    rows = landed([(0, built)])
-    df, cm, pm = frames(spark, rows, customers(*KNOWN_C), products(*KNOWN_P))
-    parsed = parse_events(df)
-    split = silver_split(parsed, current_customers(cm), current_products(pm))
-    counts = silver_counts(parsed, split).first()
-    return rows, split, counts
-
-
-@pytest.mark.parametrize("events,clean,rejected,duplicates", [
-    ([(1, {}), (2, {})], 2, 0, 0),
-    ([(1, {}), (1, {})], 1, 0, 1),
-    ([(1, {"revenue": -20})], 0, 1, 0),
-    ([(1, {"customer_id": "C999"})], 0, 1, 0),
-    ([(1, {"product_id": "P999"})], 0, 1, 0),
-    ([(1, {"quantity": 0})], 0, 1, 0),
-    ([(1, {"order_id": ""})], 0, 1, 0),
-    ([(1, {"revenue": "abc"})], 0, 1, 0),
-])
-def test_silver_scenarios(spark, events, clean, rejected, duplicates):
-    _, _, counts = _silver(spark, events)
-    assert (counts["clean"], counts["rejected"], counts["duplicates"]) == (clean, rejected, duplicates)
-
-
-def test_silver_against_model(spark):
-    events = [(1, {}), (1, {"revenue": 5}), (2, {"revenue": -1}), (2, {}), (3, {"quantity": 0.5}),
-              (4, {"quantity": "3"}), (5, {"quantity": " 3"}), (6, {"revenue": " 12.5 "}),
-              (7, {"order_id": None}), (8, {"order_id": REMOVE}), (9, {"customer_id": None}),
-              (10, {"quantity": 2.7}), (11, {"revenue": True}), (12, {"product_id": "p001"})]
-    rows, split, counts = _silver(spark, events)
-    clean, rejected, dups, n = silver_model(rows, set(KNOWN_C), set(KNOWN_P))
+def _split(spark, events, costs=("7.25", "0.99")):
+    rows = landed([(0, events)])
+    goods = [{**products(key, cost=cost)[0], "category": kind} for key, cost, kind in zip(GOODS, costs, ("Garden", "Books"))]
+    df, cm, pm = frames(spark, rows, customers(*SHOPPERS), goods)
+    parsed = stored(parse_events(df), "parsed")
+    c, p = current_customers(cm), current_products(pm)
+    split = silver_split(parsed, c, p)
+    split.clean = stored(split.clean, "clean")
+    return rows, parsed, split, c, p
+
+
+def _sale(n, **values):
+    return event(n, **{"customer_id": "C200", "product_id": "P71", "revenue": 13.37, "quantity": 3, **values})
+
+
+def test_silver_against_line_by_line_model(spark):
+    """First lines that pass, first lines that fail, and later lines of the same orders."""
+    week = [_sale(1), _sale(2, revenue="4.5"), _sale(2, revenue=9), _sale(3, revenue=-0.01), _sale(3),
+            _sale(4, quantity=0.49), _sale(5, quantity="12"), _sale(6, quantity="1 2"), _sale(7, quantity=1.5),
+            _sale(8, revenue=False), _sale(9, revenue=REMOVE), _sale(10, order_id=REMOVE), _sale(11, order_id=""),
+            _sale(12, customer_id="c200"), _sale(13, customer_id=REMOVE), _sale(14, product_id="P72"), _sale(15, status="lost")]
+    rows, parsed, split, _, _ = _split(spark, week)
+    clean, rejected, duplicates, events = silver_model(rows, set(SHOPPERS), set(GOODS))
     assert sorted(r["arrival"] for r in split.clean.collect()) == sorted(clean)
     assert sorted((r["arrival"], r["reason"]) for r in split.rejected.collect()) == sorted(rejected)
-    assert (counts["duplicates"], counts["events"]) == (dups, n)
-    assert {r["order_id"]: r["quantity"] for r in split.clean.collect()}["O000000000010"] == 3
+    counts = silver_counts(parsed, split).first()
+    assert (counts["clean"], counts["rejected"], counts["duplicates"], counts["events"]) == (len(clean), len(rejected), duplicates, events)
 
 
-def _gold_inputs(spark, events, cost="20.00"):
-    rows = landed([(0, events)])
-    cust = customers("C001", "C002")
-    prod = products("P001", cost=cost) + [{**products("P002", cost="30.00")[0], "category": "Kitchen"}]
-    return frames(spark, rows, cust, prod)
-
-
-def test_gold_cost_profit_and_gate(spark):
-    lines, cm, pm = _gold_inputs(spark, [
-        event(1, customer_id="C001", product_id="P001", quantity=2, revenue=100),
-        event(2, customer_id="C002", product_id="P002", quantity=1, revenue=80)])
-    split = silver_split(parse_events(lines), current_customers(cm), current_products(pm))
-    layers = build_gold(split.clean, current_customers(cm), current_products(pm))
-    gold = {r["order_id"]: r for r in layers["gold_sales"].collect()}
-    assert (str(gold["O000000000001"]["total_cost"]), str(gold["O000000000001"]["estimated_profit"])) == (
-        "40.00", "60.00")
-    assert (str(gold["O000000000002"]["total_cost"]), str(gold["O000000000002"]["estimated_profit"])) == (
-        "30.00", "50.00")
-    gate = run_gate(split.clean, layers)
-    assert gate["passed"] and gate["orders"] == 2 and str(gate["revenue"]) == "180.00"
-    assert str(gate["estimated_profit"]) == "110.00" and gate["marts_checked"] == 3
-
-
-def test_gate_stops_at_duplicates_and_missing_references(spark):
-    lines, cm, pm = _gold_inputs(spark, [event(1, customer_id="C001", product_id="P001")])
-    split = silver_split(parse_events(lines), current_customers(cm), current_products(pm))
-    doubled = split.clean.unionByName(split.clean)
-    layers = build_gold(doubled, current_customers(cm), current_products(pm))
-    assert run_gate(doubled, layers)["failed_check"] == "Duplicate Gold orders: 1"
-    layers = build_gold(split.clean, current_customers(cm), current_products(pm).filter("product_id = 'P002'"))
-    assert run_gate(split.clean, layers)["failed_check"] == "Missing reference data: 1"
-
-
-def test_refresh_publishes_or_fails(spark, scratch):
-    lines, cm, pm = _gold_inputs(spark, [event(1, customer_id="C001", product_id="P001"), ""])
-    result = refresh(spark, lines, cm, pm, f"{scratch}/lake")
-    assert result["outcome"] == "published" and result["orders"] == 1
-    assert spark.read.parquet(f"{scratch}/lake/gold/gold_sales").count() == 1
-    bad = spark.createDataFrame(landed([(0, [event(1), '{"broken"'])]), LINE_SCHEMA)
-    result = refresh(spark, bad, cm, pm, f"{scratch}/lake2")
-    assert (result["outcome"], result["failed_step"]) == ("failed", "bronze read")
+def test_numbers_too_large_are_rejected_not_fatal(spark):
+    """A revenue or quantity beyond its column rejects its own line alone."""
+    huge = 10 ** 17
+    _, _, split, _, _ = _split(spark, [_sale(1, revenue=huge), _sale(2, revenue=str(huge)), _sale(3, quantity=2 ** 40), _sale(4, quantity="3\n"), _sale(5)])
+    assert [r["order_id"][-1] for r in split.clean.collect()] == ["5"]
+    assert split.rejected.count() == 4
+
+
+def test_gold_values_and_gate(spark):
+    _, _, split, c, p = _split(spark, [_sale(1, product_id="P70", quantity=4, revenue=31.5), _sale(2), _sale(3, customer_id="C300", status="returned")])
+    layers = medallion.build_gold(split.clean, c, p)
+    profit = {r["order_id"][-1]: r["estimated_profit"] for r in layers["gold_sales"].collect()}
+    assert profit == {"1": Decimal("2.50"), "2": Decimal("10.40"), "3": Decimal("10.40")}
+    assert {r["category"]: r["total_orders"] for r in layers["mart_category_performance"].collect()} == {"Garden": 1, "Books": 2}
+    gate = medallion.run_gate(split.clean, layers)
+    assert (gate["passed"], gate["orders"], gate["revenue"], gate["estimated_profit"]) == (True, 3, Decimal("58.24"), Decimal("23.30"))
+
+
+def test_gate_names_the_first_failure(spark):
+    _, _, split, c, p = _split(spark, [_sale(1), _sale(2, product_id="P70")])
+    twice = split.clean.unionByName(split.clean.where("product_id = 'P70'"))
+    assert medallion.run_gate(twice, medallion.build_gold(twice, c, p))["failed_check"] == "Duplicate Gold orders: 1"
+    without = medallion.build_gold(split.clean, c, p.where("product_id = 'P71'"))
+    assert medallion.run_gate(split.clean, without)["failed_check"] == "Missing reference data: 1"
+
+
+def test_every_mart_fails_on_an_invalid_date(spark):
+    """Also marts that do not use the date; the time is corrupted on purpose."""
+    _, _, split, c, p = _split(spark, [_sale(1), _sale(2, event_time="soon")])
+    for name, layer in medallion.build_gold(split.clean, c, p).items():
+        with pytest.raises(Exception, match="not a date: soon"):
+            layer.collect()
+
+
+@pytest.mark.parametrize("events,costs,outcome", [
+    ([_sale(1), ""], ("7.25", "0.99"), ("published", None)),
+    ([_sale(1), '{"cut off'], ("7.25", "0.99"), ("failed", "bronze read")),
+    ([_sale(1)], ("7.25", "n/a"), ("failed", "gold build")),
+])
+def test_refresh_outcomes(spark, scratch, events, costs, outcome):
+    goods = [*products("P70", cost=costs[0]), *products("P71", cost=costs[1])]
+    _, cm, pm = frames(spark, landed([(0, [_sale(1)])]), customers(*SHOPPERS), goods)
+    result = medallion.refresh(spark, spark.createDataFrame(landed([(0, events)]), LINE_SCHEMA), cm, pm, f"{scratch}/lake")
+    assert (result["outcome"], result["failed_step"]) == outcome
+
+
+def test_silver_plan_does_not_repeat_the_parse(spark, data_dir):
+    plan = medallion.silver_clean_orders(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "parse_json" not in plan and "variant" not in plan
