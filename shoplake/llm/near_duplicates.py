@@ -174,21 +174,24 @@ def links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     met = side(index, "a").join(side(index, "b"), "shingle").where(alike).groupBy("a", "b").agg(F.count("*").alias("met"))
     close = stage(met.join(side(sizes, "a"), "a").join(side(sizes, "b"), "b").where(alike)
                   .where(F.col("met") >= least_shared(F.least("low_a", "low_b"), F.greatest("high_a", "high_b")))
-                  .select("a", "b", (F.col("docs_a") + F.col("docs_b")).alias("docs")), "close-groups")
-    single = may_link(close.where("docs = 2").select("a", "b"), sets).withColumn("docs", F.lit(2).cast("long"))
-    pairs = stage(close.where("docs > 2").unionByName(single).unionAll(sizes.where("docs > 1").select("grp", "grp", "docs")), "group-pairs")
-
-    sides = pairs.select("a", "b", "docs", F.explode(F.array_distinct(F.array("a", "b"))).alias("grp"))
-    parts = F.ceil(F.col("docs") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
-    members = (sides.join(grouped.select("doc_id", "grp"), "grp").select("a", "b", "doc_id", own.alias("own"), parts.alias("parts"))
+                  .select("a", "b", "docs_a", "docs_b"), "close-groups")
+    single = "docs_a = 1 and docs_b = 1"
+    pick = lambda x, y: F.when(F.col("docs_b") > F.col("docs_a"), F.col(x)).otherwise(F.col(y))
+    pairs = (close.where(f"not ({single})").select(pick("b", "a").alias("hub"), pick("a", "b").alias("grp"))
+             .unionAll(may_link(close.where(single).select("a", "b"), sets)))
+    # The larger group of a pair is expanded once, together with all its smaller partners.
+    sides = stage(pairs.unionAll(pairs.select("hub", "hub")).unionAll(sizes.where("docs > 1").select("grp", "grp")).distinct(), "group-pairs")
+
+    totals = sides.join(sizes, "grp").groupBy("hub").agg(F.ceil(F.sum("docs") / BLOCK).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
+    members = (sides.join(grouped.select("doc_id", "grp"), "grp").join(totals, "hub").select("hub", "doc_id", own.alias("own"), "parts")
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .select("a", "b", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+               .select("hub", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     ids = stage(members.select("doc_id").distinct(), "compared")
     if ids.count() <= BROADCAST_IDS:
         docs = docs.join(F.broadcast(ids), "doc_id", "left_semi")
     texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
-    return members.join(texts, "doc_id").groupBy("a", "b", "i", "j").applyInArrow(_links, "a long, b long")
+    return members.join(texts, "doc_id").groupBy("hub", "i", "j").applyInArrow(_links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
