@@ -18,10 +18,11 @@ twice, commits nothing: its lines are neither archived nor counted.
 Whether a batch commits depends on which earlier batches committed, but only
 through lines that share an event id or an order id with another line.  The
 plan therefore classifies every line once, keeps the few lines that share a
-key, and settles the commits on those alone: assuming every remaining batch
-commits, the first batch that still conflicts truly fails (everything before
-it is already settled); it is marked failed and the step repeats.  Each step
-settles at least one batch, and each runs only over the shared lines.
+key, and settles the commits on those alone: all batches are judged at once,
+assuming that those found in conflict by the step before do not commit.  A
+verdict depends on earlier batches only, so each step makes at least the next
+link of every chain of dependent batches final, and the verdicts are right once
+a step changes none.  Independent failures settle together.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ class LoadOutcome:
     lines: DataFrame        # every input line with fate, reason, committed, quarantine key
     batches: DataFrame      # one row per batch, BATCH_COLUMNS plus batch_start and run_id
     conflicts: DataFrame    # lines that stopped their batch from committing
-    failed_batches: list
+    failed_batches: DataFrame  # batch_start of every batch that commits nothing
 
 
 def _known(since: str) -> Column:
@@ -130,14 +131,20 @@ _SHARED_COLUMNS = ("arrival", "batch_start", "event_id", "order_id", "has_id", "
                    "acceptable", "prior_archived", "prior_fact")
 
 
-def _evaluate(shared: DataFrame, failed: list) -> DataFrame:
+def _mark_committed(lines: DataFrame, failed: DataFrame | None) -> DataFrame:
+    if failed is None:
+        return lines.withColumn("committed", F.lit(True))
+    return (lines.join(failed.withColumn("_failed", F.lit(True)), "batch_start", "left")
+            .withColumn("committed", F.col("_failed").isNull()).drop("_failed"))
+
+
+def _evaluate(shared: DataFrame, failed: DataFrame | None) -> DataFrame:
     """Duplicates, acceptance and conflicts of shared lines, assuming all batches but ``failed`` commit.
 
     A line of a failed batch is judged as if its own batch were running, so its
     conflicts are those that made the batch fail.
     """
-    committed = ~F.col("batch_start").isin(failed) if failed else F.lit(True)
-    s = shared.withColumn("committed", committed)
+    s = _mark_committed(shared, failed)
     arch = s.filter("archivable")
     kept_here = arch.groupBy("event_id", "batch_start").agg(F.min("arrival").alias("_kept_here"))
     kept_done = arch.filter("committed").groupBy("event_id").agg(F.min("arrival").alias("_kept_done"))
@@ -156,19 +163,17 @@ def _evaluate(shared: DataFrame, failed: list) -> DataFrame:
         "arrival", "batch_start", "committed", "dup", "accepted", "conflict")
 
 
-def settle_batches(classified: DataFrame) -> tuple[DataFrame, DataFrame, list]:
+def settle_batches(classified: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Settle which batches commit; returns (shared-line verdicts, conflict lines, failed batch starts)."""
     shared = cut_lineage(classified.filter("in_shared").select(*_SHARED_COLUMNS))
-    failed: list = []
+    failed = None
     while True:
-        verdict = _evaluate(shared, failed)
-        first = (verdict.filter(F.col("conflict").isNotNull() & F.col("committed"))
-                 .agg(F.min("batch_start")).first()[0])
-        if first is None:
-            break
-        failed.append(first)
-    verdict = cut_lineage(verdict)
-    return verdict, verdict.filter(F.col("conflict").isNotNull()), failed
+        verdict = cut_lineage(_evaluate(shared, failed))
+        batches = verdict.groupBy("batch_start").agg(
+            F.bool_or("committed").alias("assumed"), (F.count("conflict") == 0).alias("commits"))
+        failed = batches.filter("not commits").select("batch_start")
+        if batches.filter("assumed <> commits").isEmpty():
+            return verdict, verdict.filter(F.col("conflict").isNotNull()), failed
 
 
 def run_batches(lines: DataFrame, customer_master: DataFrame, product_master: DataFrame,
@@ -179,9 +184,7 @@ def run_batches(lines: DataFrame, customer_master: DataFrame, product_master: Da
     classified = cut_lineage(classify_lines(lines, customer_master, product_master, prior, parsed))
     parsed.unpersist()
     verdict, conflicts, failed = settle_batches(classified)
-    committed = ~F.col("batch_start").isin(failed) if failed else F.lit(True)
-    plain = (classified.filter(~F.col("in_shared"))
-             .withColumn("committed", committed)
+    plain = (_mark_committed(classified.filter(~F.col("in_shared")), failed)
              .withColumn("dup", F.col("has_id") & F.col("prior_archived"))
              .withColumn("accepted", F.col("acceptable") & ~F.col("dup")))
     shared = (classified.filter("in_shared").drop("batch_start")

@@ -33,8 +33,9 @@ _SENTINEL_JSON = ',"\\u0001end-of-line\\u0001"]'
 # Public columns of the tolerant scan.
 SCAN_COLUMNS = ("arrival", "source_file", "line_no", "parsed") + TEXT_FIELDS + ("revenue_json", "quantity_json")
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A scalar JSON value as written: number, string, or literal.
-_RAW_SCALAR = r'(-?[0-9][0-9.eE+-]*|"[^"\\]*+(?:\\.[^"\\]*+)*+"|null|true|false)'
+_RAW_SCALAR = rf"^(-?[0-9][0-9.eE+-]*|{_STRING}|null|true|false)"
 
 
 def _member_type(member: Column) -> Column:
@@ -49,16 +50,23 @@ def _member_type(member: Column) -> Column:
 
 
 def _raw_text(line: Column, name: str, member: Column) -> Column:
-    """The member's value as written in the line.
+    """The member's value as written in the line; objects and arrays are re-serialised.
 
-    A key can occur at any depth, but only once when it is found once; then the
-    written text is taken from the line.  Otherwise the value is re-serialised.
+    The line is cut behind every key of that name.  The member's value starts the
+    part before which one bracket is open; keys of nested objects lie deeper.
     """
-    key = f'"{name}"\\s*:'
-    written = F.regexp_extract(line, key + r"\s*" + _RAW_SCALAR, 1)
-    once = F.regexp_count(line, F.lit(key)) == 1
-    return F.when(member.isNotNull(),
-                  F.when(once & (written != ""), written).otherwise(F.to_json(member)))
+    def opened(part: Column) -> Column:
+        plain = F.regexp_replace(part, _STRING, "")
+        return F.regexp_count(plain, F.lit(r"[{\[]")) - F.regexp_count(plain, F.lit(r"[}\]]"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("value"))
+    value = F.aggregate(
+        F.split(line, rf'(?<!\\)"{name}"\s*:\s*'), start,
+        lambda found, part: F.struct((found["depth"] + opened(part)).alias("depth"),
+                                     F.when(found["depth"] == 1, part).otherwise(found["value"]).alias("value")),
+        lambda found: found["value"])
+    written = F.regexp_extract(value, _RAW_SCALAR, 1)
+    return F.when(member.isNotNull(), F.when(written != "", written).otherwise(F.to_json(member)))
 
 
 def parse_events(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ ODD_LINES = [
     event(4) + '{"x": 1}', '{"event_id": 7, "revenue": "129.40", "quantity": 1.0}',
     '{"event_id":"E1","revenue":129.40,"quantity":2.7,"notes":"' + "n" * 5000 + '"}',
     ' {"event_id": "E2", "status": null, "revenue": -20} ', '{"o": {"revenue": 1}, "revenue": 3}',
+    '{"revenue": 129.40, "o": [{"revenue": 1.10}], "quantity" : 1e2}', '{"o": {"revenue": 129.4, "quantity": 5}, "revenue": 129.40}',
+    r'{"a": "{\"revenue\": 5", "x\"revenue": 7.0, "revenue": 6.50, "quantity": "\"2\""}', '{"o": {"revenue": 1}}',
 ]
 
 

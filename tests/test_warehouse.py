@@ -58,11 +58,20 @@ def test_conflicting_batch_commits_nothing_and_frees_its_ids(spark):
         (3, [event(7)]),
     ])
     out = check_against_model(spark, rows, customers("C000000001"), products("P00001"))
-    assert len(out.failed_batches) == 2
+    assert out.failed_batches.count() == 2
     conflicts = {r["event_id"]: r["conflict"] for r in out.conflicts.collect()}
     assert conflicts == {"E000000000003": "earlier batch", "E000000000006": "same batch"}
 
 
+def test_independent_failures_settle_together(spark, monkeypatch):
+    steps, judge = [], wh._evaluate
+    monkeypatch.setattr(wh, "_evaluate", lambda *a: steps.append(1) or judge(*a))
+    files = [(0, [event(n) for n in range(1, 13)])]
+    files += [(1, [event(100 + n, order_id=f"O{n:012d}"), event(200 + n)]) for n in range(1, 13)]
+    out = check_against_model(spark, landed(files), customers("C000000001"), products("P00001"))
+    assert out.failed_batches.count() == 12 and len(steps) == 2
+
+
 def test_keys_known_from_their_delivery_day(spark):
     rows = landed([(0, [event(1, customer_id="C2")]), (5, [event(2, customer_id="C2")])])
     cust = customers("C000000001") + customers("C2", day=3)
