@@ -4,7 +4,8 @@ Reputation is an empirical-Bayes estimate.  A host's good and bad pages are
 shrunk towards the rate of its registered domain, that towards the rate of its
 suffix, and that towards the rate of all pages.  How strongly is learned at each
 level from how much more the rates differ than chance would have it.  A page is
-blocked when even the upper bound of its host's posterior is low.
+blocked when even the upper bound of its host's posterior is low against the
+rate of all pages.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 # Second-level labels under which domains are registered, as in example.co.uk.
 SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
 MARKUP = r"(?is)<(script|style|nav|head|header|footer|aside)\b[^>]*>.*?</\1>|<!--.*?-->|<[^>]*>"
+# Words of spam addresses.  One clear word is enough; of the others, which honest addresses use too, it takes two.
+CLEAR_TERMS = ("casino", "casinos", "cialis", "escorts", "jackpot", "porn", "sex", "spam", "viagra", "warez", "xxx")
+VAGUE_TERMS = ("ads", "adult", "bet", "bets", "betting", "bonus", "cams", "cheap", "click", "crack", "credit", "dating", "deals", "farm",
+               "free", "keygen", "loan", "loans", "meds", "pharmacy", "pills", "poker", "slots", "track", "tracker", "win", "x")
 
 
 @dataclass(frozen=True)
@@ -59,13 +64,24 @@ def has_running_text(html: Column, least_words: int = 50) -> Column:
     return F.regexp_count(F.regexp_replace(html, MARKUP, " "), F.lit(r"\S+")) >= least_words
 
 
+def has_spam_terms(host: Column, path: Column) -> Column:
+    """Whether whole words of an address name it as spam; the query string does not count."""
+    words = F.split(F.lower(F.concat_ws("/", host, path)), "[^a-z0-9]+")
+    among = lambda terms: F.size(F.array_intersect(words, F.array(*map(F.lit, terms))))
+    return (among(CLEAR_TERMS) >= 1) | (among(VAGUE_TERMS) >= 2)
+
+
 def _shrunk(level: DataFrame, parents: DataFrame, key: str, parent: str) -> DataFrame:
-    """Posterior pseudo-counts of each ``key`` under a beta prior around its parent's rate."""
+    """Posterior pseudo-counts of each ``key`` under a beta prior around its parent's rate.
+
+    Keys count about alike for the strength of the prior, so that one very large
+    key does not hide how the others differ.
+    """
     joined = level.join(parents.select(parent, F.col("rate").alias("prior")), parent)
     spread = F.col("prior") * (1 - F.col("prior"))
-    beyond = F.sum(F.pow(F.col("good") - F.col("pages") * F.col("prior"), 2) - F.col("pages") * spread)
+    beyond = F.sum(F.pow(F.col("good") / F.col("pages") - F.col("prior"), 2) - spread / F.col("pages"))
     alike = joined.agg(F.greatest(F.lit(0.001), F.least(F.lit(0.5), F.coalesce(
-        F.try_divide(beyond, F.sum(F.col("pages") * (F.col("pages") - 1) * spread)), F.lit(0.001)))).alias("alike"))
+        F.try_divide(beyond, F.sum((1 - 1 / F.col("pages")) * spread)), F.lit(0.001)))).alias("alike"))
     weight = 1 / F.col("alike") - 1
     return (joined.crossJoin(F.broadcast(alike))  # one row
             .withColumn("a", F.col("good") + weight * F.col("prior"))
@@ -74,7 +90,7 @@ def _shrunk(level: DataFrame, parents: DataFrame, key: str, parent: str) -> Data
 
 
 def reputations(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
-    """host and the upper bound of its rate of good pages, from rows of (host, good).
+    """host, the upper bound of its rate of good pages, and the rate of all pages, from rows of (host, good).
 
     Null outcomes do not count.  The bound lies ``deviations`` standard
     deviations above the posterior mean.
@@ -94,25 +110,27 @@ def reputations(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
     domains = _shrunk(domains, suffixes, "domain", "suffix")
     found = _shrunk(hosts.drop("suffix", "all"), domains, "host", "domain")
     size = F.col("a") + F.col("b")
-    return found.select("host", F.least(F.lit(1.0), F.col("rate") + deviations * F.sqrt(
-        F.col("rate") * (1 - F.col("rate")) / (size + 1))).alias("upper"))
+    upper = F.least(F.lit(1.0), F.col("rate") + deviations * F.sqrt(F.col("rate") * (1 - F.col("rate")) / (size + 1)))
+    return found.select("host", upper.alias("upper")).crossJoin(F.broadcast(everything.select(F.col("rate").alias("overall"))))  # one row
 
 
 def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, least_good: float = 0.5) -> DataFrame:
     """page_id, host, path, rule, verdict and the host's bound, for rows of page_id, url and good.
 
     A rule decides where one fits; else a host whose upper bound is under
-    ``least_good`` is blocked.  Hosts without outcomes are allowed.
+    ``least_good`` times the rate of all pages is blocked.  Hosts without
+    outcomes are allowed.
     """
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "good")
     judged = parsed.join(reputations(parsed.select("host", "good")), "host", "left")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
-    own = F.when(F.col("upper") < least_good, "block").otherwise("allow")
+    own = F.when(F.col("upper") < least_good * F.col("overall"), "block").otherwise("allow")
     return (judged.withColumn("fits", rule)
             .select("page_id", "host", "path", F.col("fits.site").alias("rule"), F.coalesce("fits.verdict", own).alias("verdict"), "upper"))
 
 
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """A verdict for every page; a page's outcome is good if it has running text."""
+    """A verdict for every page; a page's outcome is good if it has running text and no spam terms in its address."""
     pages = spark.read.parquet(f"{tables.rstrip('/')}/pages.parquet")
-    return judge(pages.select("page_id", "url", has_running_text(F.col("html")).alias("good")))
+    spam = has_spam_terms(host_of(F.col("url")), path_of(F.col("url")))
+    return judge(pages.select("page_id", "url", (~spam & has_running_text(F.col("html"))).alias("good")))

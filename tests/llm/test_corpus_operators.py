@@ -129,6 +129,29 @@ def test_url_rules_and_reputation(spark):
     assert {got[10 + i]["verdict"] for i in range(40)} == {"block"} and {got[100 + i]["verdict"] for i in range(90)} == {"allow"}
 
 
+def test_spam_terms_are_whole_words_of_the_address(spark):
+    urls = {"http://m.casino-win.example.com/en/1": True, "http://free-bets.example.com/": True, "http://a.example.org/XXX/1": True,
+            "http://essex.example.org/adults": False, "http://farm.example.org/farm?x=casino": False, "no address": False}
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    spam = url_reputation.has_spam_terms(url_reputation.host_of(F.col("url")), url_reputation.path_of(F.col("url")))
+    assert {r[0]: r[1] for r in rows.select("url", spam).collect()} == urls
+
+
+@pytest.mark.parametrize("largest", [60, 6000])
+def test_spam_hosts_are_blocked_beside_a_host_of_any_size(spark, tmp_path, largest):
+    hosts = {"big.example.net": largest, "m.casino-win.example.com": 30, "cheap-pills.example.org": 30} | {f"h{i}.example.com": 20 for i in range(20)}
+    urls = [f"http://{host}/en-gb/{i}" for host, n in hosts.items() for i in range(n)]
+    pages = spark.createDataFrame([(i, u, "<p>" + "word " * 60) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    got = url_reputation.page_verdicts(spark, str(tmp_path)).where("rule is null and verdict = 'block'")
+    assert {r[0]: r[1] for r in got.groupBy("host").count().collect()} == {"m.casino-win.example.com": 30, "cheap-pills.example.org": 30}
+
+
+def test_a_spam_host_of_the_tables_is_blocked(spark, data_dir):
+    own = url_reputation.page_verdicts(spark, f"{data_dir}/sf0.01").where("rule is null")
+    assert {r[0] for r in own.where("verdict = 'block'").select("host").distinct().collect()} == {"www.cheap-pills.example.com"}
+
+
 def test_lexicon_sees_through_disguises_and_excuses_phrases():
     density = toxicity.Lexicon({toxicity.fold("moron"): 2.0, toxicity.fold("trash"): 1.0}, 1.0).matcher()
     assert density(toxicity.fold("you m0rоn")) > 0  # a digit and a Cyrillic letter
