@@ -1,9 +1,9 @@
 """Quality rules: text statistics, and lines that many documents of a host share.
 
 Lines are hashed after folding case and outer white space.  For each host the
-distinct documents with a line are counted, exact copies once.  Lines in too
-large a part of a host's documents are boilerplate; a document that little is
-left of without them is rejected.
+distinct documents with a line are counted, exact copies once.  Lines in a fixed
+number of documents are boilerplate, however large the host is; a document that
+little is left of without them is rejected.
 """
 
 from __future__ import annotations
@@ -44,15 +44,15 @@ def measures(text: bytes, hashes: WordHashes) -> tuple:
             repeated, again, list(lines), list(lines.values()))
 
 
-def judge(docs: DataFrame, host: str = "source", max_share: float = 0.05, min_docs: int = 10,
-          min_words: int = 50, max_repeat: float = 0.5, min_left: float = 0.3) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", min_docs: int = 10, min_words: int = 50,
+          max_repeat: float = 0.5, min_left: float = 0.3) -> DataFrame:
     """Statistics and a verdict for every document.
 
-    A line is removed when more than ``max_share`` of the host's distinct
-    documents have it, and at least ``min_docs``.  ``kept`` is false with under
-    ``min_words`` words, with over ``max_repeat`` of them in repeated runs, or
-    when under ``min_left`` of the words are left.  Null texts have no words;
-    documents without a host form one host.  Repeated rows are judged one by one.
+    A line is removed when at least ``min_docs`` distinct documents of the host
+    have it.  ``kept`` is false with under ``min_words`` words, with over
+    ``max_repeat`` of them in repeated runs, or when under ``min_left`` of the
+    words are left.  Null texts have no words; documents without a host form one
+    host.  Repeated rows are judged one by one.
     """
     def run(batches):
         hashes = WordHashes()
@@ -65,10 +65,8 @@ def judge(docs: DataFrame, host: str = "source", max_share: float = 0.05, min_do
                        F.coalesce(F.col(host), F.lit("")).alias("host"), "text")
     measured = stage(map_texts(rows, COLUMNS, run), "line-rules")
     distinct = measured.select("host", "text_hash", "lines").dropDuplicates(["host", "text_hash"])
-    sizes = distinct.groupBy("host").agg(F.count("*").alias("host_docs"))
     common = (distinct.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("docs"))
-              .where(F.col("docs") >= min_docs).join(sizes, "host")
-              .where(F.col("docs") > max_share * F.col("host_docs")).select("host", "line"))
+              .where(F.col("docs") >= min_docs).select("host", "line"))
     removed = (measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("of"))
                .select("row", "host", F.col("of.lines").alias("line"), F.col("of.line_words").alias("words"))
                .join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_common_words")))

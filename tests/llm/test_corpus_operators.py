@@ -119,6 +119,15 @@ def test_line_rules_measures():
     assert line_rules.measures(b"", WordHashes())[:5] == (0, 0, 0, 0, 0)
 
 
+def test_a_template_gets_one_verdict_at_every_host_size(spark):
+    template = "\n".join(f"menu entry {i} of the same template" for i in range(12))
+    rows = [(f"{template}\nown words {host} {i}", host) for host in ("small", "large") for i in range(12)]
+    rows += [(" ".join(f"w{i}x{k}" for k in range(60)), "large") for i in range(600)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, source string")
+    kept = {r["doc_id"] for r in line_rules.judge(docs).where("kept").collect()}
+    assert kept == set(range(24, 624))
+
+
 def test_url_rules_and_reputation(spark):
     urls = [("http://A.example.org/fr/x?q", "org/fr/"), ("https://b.net", None), ("https://b.net/x", "net/"), ("b.net/x", None), (None, None)]
     pages = [(i, u, True) for i, (u, _) in enumerate(urls)] + [(10 + i, "http://bad.example.org/x", False) for i in range(40)]
