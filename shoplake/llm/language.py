@@ -38,15 +38,16 @@ def coder(dictionary: bytes, block: int) -> zstandard.ZstdCompressor:
 def learn_dictionaries(docs: DataFrame, per_language: int = 256, excerpt: int = 384) -> dict[str, bytes]:
     """A raw-content dictionary for each language of ``docs`` (text, lang).
 
-    At most about ``per_language`` texts of each language give ``excerpt`` bytes
-    each, from a place in the text that its hash names.  Only these reach the
-    driver.
+    About ``per_language`` distinct texts of each language, or all if it has fewer,
+    give ``excerpt`` characters each, from a place in the text that its hash
+    names.  Only these reach the driver.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
-    names = [row["lang"] for row in known.select("lang").distinct().collect()]
+    # Hashes stand for the texts, so that counting does not move whole texts.
+    sizes = known.select("lang", F.xxhash64("text").alias("text")).distinct().groupBy("lang").count().collect()
     found = {}
-    for name in sorted(names):
-        texts = hashed_share(known.where(F.col("lang") == name), "text", per_language).select("text").distinct()
+    for name, size in sorted(map(tuple, sizes)):
+        texts = hashed_share(known.where(F.col("lang") == name), "text", per_language, size).select("text").distinct()
         length = F.length("text")
         start = 1 + F.when(length > excerpt, F.pmod(F.xxhash64("text"), length - excerpt)).otherwise(0)
         parts = texts.select(F.substring("text", start.cast("int"), F.lit(excerpt)).alias("part")).orderBy(F.xxhash64("part"), "part")

@@ -103,9 +103,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")
 
 
-def hashed_share(rows: DataFrame, column: str, limit: int) -> DataFrame:
-    """The rows whose hashed ``column`` falls in the share that leaves about ``limit``."""
-    share = min(1.0, limit / max(1, rows.count()))
+def hashed_share(rows: DataFrame, column: str, limit: int, total: int | None = None) -> DataFrame:
+    """The rows whose hashed ``column`` falls in the share that leaves about ``limit`` of ``total``, by default of all rows."""
+    share = min(1.0, limit / max(1, rows.count() if total is None else total))
     return rows.where(F.pmod(F.xxhash64(F.lit("share"), column), F.lit(1_000_000)) < int(share * 1_000_000))
 
 

@@ -176,6 +176,14 @@ def test_languages_and_texts_without_letters(spark):
     assert got == {i: lang for i, _, lang in rows} | {90: "und", 91: "und"}
 
 
+def test_copies_take_no_place_in_a_dictionary(spark):
+    texts = [f"text number {name}" for name in ("one", "two", "three", "four", "five")]
+    rows = spark.range(100_000).select(F.lit("aa").alias("lang"), F.element_at(
+        F.array(*map(F.lit, texts)), F.greatest(F.lit(1), F.col("id") - 99_994).cast("int")).alias("text"))
+    learned = language.learn_dictionaries(rows)["aa"]
+    assert all(text.encode() in learned for text in texts)
+
+
 def test_quality_learns_without_negatives():
     pick, hashes = random.Random(4), WordHashes()
     good = lambda: " ".join("".join(pick.choices("aeioustrn", k=pick.randint(2, 9))) for _ in range(80)).encode()
