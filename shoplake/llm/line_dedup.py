@@ -3,7 +3,9 @@
 An index holds an exact reference-count table (line key, documents with it) and,
 in shards, cuckoo filters of the keys in at least ``min_docs`` documents.
 Documents can be added and deleted: counts move up or down, and only keys that
-cross the limit enter or leave their shard's filter.  New documents are screened
+cross the limit enter or leave their shard's filter.  A filter that has grown to
+several layers does not tell which one holds a key, so it is filled afresh from
+the exact counts when keys leave it.  New documents are screened
 by the filters first; the few keys that pass are confirmed by exact counts, so a
 false positive never costs a line.
 """
@@ -99,7 +101,7 @@ def _change(key: tuple, filters: pa.Table, changes: pa.Table) -> pa.Table:
     layers = _layers(filters)
     for value, enters in zip(_hashes(changes), changes.column("enters").to_pylist()):
         if not enters:
-            any(layer.delete(value) for layer in layers if layer.has(np.array([value]))[0])
+            layers[0].delete(value)  # the only one, see LineIndex.changed
         elif not any(layer.insert(value) for layer in reversed(layers)):
             layers.append(CuckooFilter.sized(max(changes.num_rows, 2 * sum(x.table.size for x in layers))))
             layers[-1].insert(value)
@@ -140,7 +142,13 @@ class LineIndex:
         enters = F.col("docs") >= self.min_docs
         crossing = (sums.where(enters != (F.col("before") >= self.min_docs))
                     .select(self.shard().alias("shard"), "key", enters.alias("enters")))
-        filters = self.filters.groupBy("shard").cogroup(crossing.groupBy("shard")).applyInArrow(_change, FILTERS)
+        filters = self.filters
+        if by < 0:
+            afresh = F.broadcast(filters.where(F.size("layers") > 1).select("shard").join(crossing, "shard", "left_semi"))
+            members = sums.where(enters).select(self.shard().alias("shard"), "key", F.lit(True).alias("enters"))
+            filters = filters.join(afresh, "shard", "left_anti")
+            crossing = crossing.join(afresh, "shard", "left_anti").unionByName(members.join(afresh, "shard", "left_semi"))
+        filters = filters.groupBy("shard").cogroup(crossing.groupBy("shard")).applyInArrow(_change, FILTERS)
         return LineIndex(sums.where("docs > 0").select("key", "docs"), stage(filters, "line-filters"), self.shards, self.min_docs)
 
     def common(self, keys: DataFrame) -> DataFrame:

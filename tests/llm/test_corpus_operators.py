@@ -95,6 +95,19 @@ def test_common_lines_leave_and_return(spark):
     assert fewer.changed(keys.where("doc_id = 4"), 1).common(keys).count() == 3
 
 
+def test_deleted_lines_leave_the_marks_of_others(spark):
+    key = lambda mark, bucket: (mark << 48 | bucket).to_bytes(8, "little") + bytes(8)
+    held, gone = key(7, 19), key(7, 3)  # alike in a filter of 16 buckets, not in a larger one
+    change = lambda index, keys, by: index.changed(spark.createDataFrame([(1, keys)], "doc_id long, keys array<binary>"), by)
+    index = line_dedup.LineIndex.empty(spark, min_docs=1, shards=1)
+    for keys in ([held], [key(1000 + i, i) for i in range(100)], [gone]):
+        index = change(index, keys, 1)
+    assert len(index.filters.first()["layers"]) == 2
+    fewer = change(index, [gone], -1)
+    asked = spark.createDataFrame([(1, [held]), (2, [gone])], "doc_id long, keys array<binary>")
+    assert [r["doc_id"] for r in fewer.common(asked).collect()] == [1]
+
+
 def test_cuckoo_filter_holds_what_it_was_given():
     import numpy as np
     keys = np.random.default_rng(1).integers(0, 2 ** 63, 3000).astype(np.uint64)
