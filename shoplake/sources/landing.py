@@ -16,7 +16,9 @@ from shoplake.session import stored
 from shoplake.sources.lake import read_layer, write_layer
 
 # A quote inside a quoted value is doubled; outer white space belongs to the value.
-CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "lineSep": "\n"}
+# A line whose last value begins with a quote and does not end it.
+OPEN = r'''\A(?:(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^",][^,]*+|),)*+"[^"]*+(?:""[^"]*+)*+\z'''
 DELIVERIES = {"customers": ("customer_master", ("customer_id", "region", "segment")),
               "products": ("product_master", ("product_id", "category", "unit_cost"))}
 
@@ -45,13 +47,32 @@ def landed_lines(spark: SparkSession, root: str, folder: str) -> DataFrame:
         (F.col("seq") + F.col("to_line_no")).alias("line_no"), "line")
 
 
+def _records(lines: DataFrame) -> DataFrame:
+    """CSV lines with those joined that a quoted value spans; a record has the number of its first line.
+
+    A quote that no later line closes spans nothing.  Each file is one task's
+    work: deliveries are small.
+    """
+    # How a line leaves the quotes depends on whether it begins inside them.
+    outside, inside = F.col("line").rlike(OPEN), F.concat(F.lit('"'), "line").rlike(OPEN)
+    file = Window.partitionBy("source_file").orderBy("line_no")
+    flips = F.sum((outside & ~inside).cast("int")).over(file)
+    known = F.last(F.when(outside == inside, F.struct(outside.alias("open"), F.col("flips"))), ignorenulls=True).over(file)
+    state = lines.withColumn("flips", flips).withColumn("known", known).withColumn("open", F.coalesce(
+        F.col("known.open").cast("int") + F.col("flips") - F.col("known.flips"), F.col("flips")) % 2 != 0)
+    closed = F.min(F.when(~F.col("open"), F.col("line_no"))).over(file.rowsBetween(0, Window.unboundedFollowing))
+    return (state.withColumn("last", F.coalesce(closed, "line_no")).groupBy("source_file", "landing_date", "last")
+            .agg(F.min("line_no").alias("line_no"), F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+            .select("source_file", "landing_date", "line_no", F.array_join("parts.line", "\n").alias("line")))
+
+
 def deliveries(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The records of CSV files, given as lines, with ``columns`` found by each file's own header.
 
-    A column that a file lacks is null.  Blank lines are no records.  Values hold
-    no line breaks.
+    A column that a file lacks is null.  Blank lines are no records.  A quoted
+    value may hold line breaks.
     """
-    lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    lines = _records(lines).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     header = lines.where("line_no = 1")
     width = header.agg(F.max(F.regexp_count("line", F.lit(",")))).first()[0] or 0
     cells = lambda line: F.from_csv(line, ", ".join(f"c{i} string" for i in range(width + 1)), CSV)

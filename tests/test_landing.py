@@ -11,6 +11,18 @@ def _write(path, text):
         file.write(text)
 
 
+def test_quoted_values_keep_their_line_breaks(spark, scratch):
+    _write(f"{scratch}/landing/orders/ingest_date=2026-01-01/shard-000.jsonl", "{}\n")
+    _write(f"{scratch}/landing/products/delivery_date=2026-01-01/products.csv", "product_id,category,unit_cost\nP1,Home,1\n")
+    _write(f"{scratch}/landing/customers/delivery_date=2026-01-01/customers.csv", 'customer_id,region,segment\n'
+           'C1,"North\n\n""upper"", part","SMB\r\nnew"\r\n\nC2,5" pipe,SMB\nC3,"a","b\n"\nC4,"x\ny","z\n,"\nC5,South,"never closed\nC6,North,SMB\n')
+    import_landing(spark, scratch, f"{scratch}/bronze")
+    people = spark.read.parquet(f"{scratch}/bronze/customer_master.parquet").orderBy("customer_id").collect()
+    assert [tuple(r)[:3] + (r["row_no"],) for r in people] == [
+        ("C1", 'North\n\n"upper", part', "SMB\r\nnew", 1), ("C2", '5" pipe', "SMB", 6), ("C3", "a", "b\n", 7), ("C4", "x\ny", "z\n,", 9),
+        ("C5", "South", people[4]["segment"], 12), ("C6", "North", "SMB", 13)]
+
+
 def test_files_come_back_whole_when_read_in_pieces(spark, scratch):
     files = {("2026-01-02", "shard-000"): [f"late {i} é" for i in range(200)], ("2026-01-01", "shard-001"): ["", " a ", "b\r", ""],
              ("2026-01-01", "shard-000"): ["x" * (i % 90) for i in range(300)]}
