@@ -73,13 +73,25 @@ def test_packing_places_every_id_once(spark):
         assert sum(n for _, n in own) <= 512
 
 
-def test_pieces_equal_the_model_and_decode():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+@pytest.mark.parametrize("part", [1_000_000, 5])
+def test_pieces_equal_the_model_and_decode(monkeypatch, part):
+    monkeypatch.setattr(pieces, "PART", part)
+    path, pick = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), random.Random(1)
     texts = [t or "" for t in _texts(30)] + ["aaaaaaa ==== def f(x):\n        return   x"]
+    texts += ["".join(pick.choices(["a", "ab", " ", "  ", "▁", "é", "\n", "the", "日"], k=9)) for _ in range(500)]
     coder, model = pieces.PieceCoder(path), sentencepiece.SentencePieceProcessor(model_file=path)
     ids = coder.encode(texts)
-    assert ids == model.encode(texts)
-    assert [coder.decode(i) for i in ids] == texts
+    assert [i.tolist() for i in ids] == model.encode(texts)
+    assert [coder.decode(i) for i in ids] == [t.replace("▁", " ") for t in texts]
+
+
+def test_encoded_documents_decode_again(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = _texts(5) + ["repeated row"] * 2 + ["long " * 300_000, "a▁b"]
+    docs = spark.createDataFrame([(i, t, "ids") for i, t in enumerate(texts)] + [(None, "no id", "ids")], "doc_id long, text string, ids string").repartition(3)
+    encoded = pieces.encode(docs, path)
+    assert {r["doc_id"] for r in encoded.where("not round_trip").collect()} == {len(texts) - 1}  # its mark reads as a space
+    assert {r["doc_id"]: r["text"] for r in pieces.decode(encoded, path).collect()} == {None: "no id"} | {i: (t or "").replace("▁", " ") for i, t in enumerate(texts)}
 
 
 def test_common_lines_leave_and_return(spark):
