@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import MONEY, STATUSES
-from shoplake.functions.text import iso_date_prefix
+from shoplake.functions.text import cut_decimal, iso_date_prefix
 
 # Reason strings written to the quarantine and the Silver side output.
 MALFORMED = "malformed json"
@@ -43,10 +43,9 @@ def warehouse_measure_reason() -> Column:
     revenue = (F.when(absent("revenue"), missing_field("revenue"))
                .when(F.col("t_revenue") != "number", invalid_type("revenue"))
                .when((F.col("n_revenue") < 0) | F.col("v_revenue").isNull(), INVALID))
-    qty = F.col("d_quantity")
     quantity = (F.when(absent("quantity"), missing_field("quantity"))
                 .when(F.col("t_quantity") != "number", invalid_type("quantity"))
-                .when((F.col("n_quantity") <= 0) | (qty != F.floor(qty)) | F.col("v_quantity").isNull(), INVALID))
+                .when((F.col("n_quantity") <= 0) | ~F.col("whole_quantity") | F.col("v_quantity").isNull(), INVALID))
     status = (F.when(absent("status"), missing_field("status"))
               .when(F.col("t_status") != "string", invalid_type("status"))
               .when(~F.col("status").isin(*STATUSES), INVALID))
@@ -79,7 +78,7 @@ SILVER_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*\z"
 def silver_revenue() -> Column:
     """Revenue as Silver reads it: a JSON number or a decimal string, as decimal(18,2)."""
     text = F.col("s_revenue")
-    from_text = F.when(text.rlike(SILVER_DECIMAL_TEXT), F.trim(text, F.lit(" \t\r\n")).try_cast("decimal(38,10)"))
+    from_text = F.when(text.rlike(SILVER_DECIMAL_TEXT), cut_decimal(F.trim(text, F.lit(" \t\r\n"))))
     exact = F.when(F.col("t_revenue") == "number", F.col("d_revenue")).otherwise(from_text)
     return exact
 

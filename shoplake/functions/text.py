@@ -17,17 +17,25 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 SLASH_DATE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 
 
+def cut_decimal(text: Column) -> Column:
+    """A decimal number without the digits after its tenth place.
+
+    They are cut, not rounded, so that a later rounding to fewer places is the only one.
+    """
+    return F.regexp_replace(text, r"(\.[0-9]{10})[0-9]+\z", "$1").try_cast(DecimalType(38, 10))
+
+
 def plain_decimal(text: Column, scale_to: DecimalType = MONEY) -> Column:
     """The text, surrounding spaces ignored, as a decimal rounded half away from zero; else null."""
     t = F.trim(text)
-    exact = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(DecimalType(38, 10)))
+    exact = F.when(t.rlike(PLAIN_DECIMAL), cut_decimal(t))
     return F.round(exact, scale_to.scale).try_cast(scale_to)
 
 
 def plain_whole_number(text: Column) -> Column:
     """The text, surrounding spaces ignored, as a plain decimal rounded half away to an int; else null."""
     t = F.trim(text)
-    exact = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(DecimalType(38, 10)))
+    exact = F.when(t.rlike(PLAIN_DECIMAL), cut_decimal(t))
     return F.round(exact, 0).try_cast("int")
 
 

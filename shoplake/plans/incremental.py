@@ -28,7 +28,7 @@ from shoplake.operators.dimensions import upsert_dimension
 from shoplake.operators.quality import warehouse_quality_report
 from shoplake.plans import warehouse as wh
 from shoplake.plans.warehouse_queries import QualityCheckFailed, export_quality, run_summary
-from shoplake.session import cut_lineage, work_folder
+from shoplake.session import stored, work_folder
 from shoplake.sources import lake
 from shoplake.sources import tables as T
 
@@ -142,18 +142,17 @@ class WarehouseLake:
         prior = wh.PriorState(self.raw_events().select("event_id"), self.fact_orders().select("order_id"),
                               done.fact_rows, done.last_run_id)
         outcome = wh.run_batches(lines, customer_master, product_master, prior)
-        batches = cut_lineage(outcome.batches.join(
-            outcome.lines.groupBy("source_file").agg(F.max("landing_date").alias("landing_date")), "source_file"))
+        batches = stored(outcome.batches, "batches")
         day = batches.agg(F.max("landing_date")).first()[0]
         if day is None:
             return batches.select(*wh.BATCH_COLUMNS)
         steps = {
             "dimensions": lambda: self._write_dimensions(customer_master, product_master, done.last_landing,
                                                          day, ingest),
-            "raw_events": lambda: self._write(wh.archive_rows(outcome.lines), "raw_events", ingest),
-            "fact_orders": lambda: self._write(wh.fact_rows(outcome.lines), "fact_orders", ingest),
-            "quarantine": lambda: self._write(wh.reject_rows(outcome.lines), "quarantine", ingest),
-            "daily_sales": lambda: self._write(marts.daily_partials(wh.fact_rows(outcome.lines)),
+            "raw_events": lambda: self._write(wh.archive_rows(outcome), "raw_events", ingest),
+            "fact_orders": lambda: self._write(wh.fact_rows(outcome), "fact_orders", ingest),
+            "quarantine": lambda: self._write(wh.reject_rows(outcome), "quarantine", ingest),
+            "daily_sales": lambda: self._write(marts.daily_partials(wh.fact_rows(outcome)),
                                                "daily_sales", ingest),
         }
         for step in WRITE_STEPS:

@@ -23,6 +23,9 @@ assuming that those found in conflict by the step before do not commit.  A
 verdict depends on earlier batches only, so each step makes at least the next
 link of every chain of dependent batches final, and the verdicts are right once
 a step changes none.  Independent failures settle together.
+
+Everything is decided on typed fields.  The raw text of a line joins its fate
+only where it is kept, in the archive and the quarantine.
 """
 
 from __future__ import annotations
@@ -31,13 +34,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from shoplake.functions import rules
 from shoplake.functions.text import iso_date_prefix
 from shoplake.operators.dimensions import first_delivery
 from shoplake.operators.keyed import latest_per_key, spread
-from shoplake.session import cut_lineage
+from shoplake.session import stored
 from shoplake.sources.events import parse_events
 
 ACCEPTED = "accepted"
@@ -63,79 +65,63 @@ class PriorState:
 @dataclass
 class LoadOutcome:
     """Per-line fates, per-batch rows and conflicts of one load over many batches."""
-    lines: DataFrame        # every input line with fate, reason, committed, quarantine key
+    landed: DataFrame       # the lines as landed, with their text
+    lines: DataFrame        # every line by arrival: typed fields, fate, reason, archived, committed
     batches: DataFrame      # one row per batch, BATCH_COLUMNS plus batch_start and run_id
     conflicts: DataFrame    # lines that stopped their batch from committing
-    failed_batches: DataFrame  # batch_start of every batch that commits nothing
+    failed_batches: DataFrame  # source_file and batch_start of every batch that commits nothing
 
 
 def _known(since: str) -> Column:
     return F.col(since) <= F.col("landing_date")
 
 
-def classify_lines(lines: DataFrame, customer_master: DataFrame, product_master: DataFrame,
-                   prior: PriorState | None = None, parsed: DataFrame | None = None) -> DataFrame:
-    """Every line with the parts of its fate that do not depend on other batches.
+def classify_lines(lines: DataFrame, customer_master: DataFrame, product_master: DataFrame) -> DataFrame:
+    """Typed fields of every line and the parts of its fate that do not depend on other lines.
 
-    ``parsed`` is the parse of ``lines`` when the caller already holds it; the
-    key counts below and the joins that bring them back all read it, so a
-    caller that materialises the result persists the parse first.
+    ``reason`` is the reject reason if the line is no duplicate, ``archivable`` says
+    whether it is archived then, and ``acceptable`` whether it passes every rule.
     """
-    if parsed is None:
-        parsed = parse_events(spread(lines, "arrival"))
-    starts = parsed.groupBy("source_file").agg(F.min("arrival").alias("batch_start"))
-    df = parsed.join(starts, "source_file")
-    df = (df.join(first_delivery(customer_master, "customer_id", "_customer_since"), "customer_id", "left")
-            .join(first_delivery(product_master, "product_id", "_product_since"), "product_id", "left"))
-    has_id = F.col("t_event_id") == "string"
-    df = (df.withColumn("has_id", F.coalesce(has_id, F.lit(False)))
-            .withColumn("pre_reason", F.when(~F.col("parsed"), rules.MALFORMED)
-                        .when(~F.col("has_id"), rules.missing_field("event_id")))
-            .withColumn("archivable", F.col("has_id") & rules.present("ingested_at"))
-            .withColumn("post_reason", F.when(F.col("archivable"), F.coalesce(
-                rules.warehouse_measure_reason(),
-                rules.reference_reason(_known("_customer_since"), _known("_product_since")),
-                rules.order_id_reason(),
-                rules.event_time_reason())))
-            .withColumn("acceptable", F.col("archivable") & F.col("post_reason").isNull())
-            .withColumn("qkey", F.when(F.col("has_id"), F.col("event_id")).otherwise(
-                F.concat(F.lit("line-"), F.col("source_file"), F.lit(":"), F.col("line_no").cast("string")))))
-    # Keys shared by two or more lines: only these lines can be affected by another batch.
-    shared_ids = (df.filter("has_id").groupBy("event_id").count().filter("count > 1")
-                    .select("event_id", F.lit(True).alias("ev_shared")))
-    shared_orders = (df.filter("acceptable").groupBy("order_id").count().filter("count > 1")
-                       .select("order_id", F.lit(True).alias("ord_shared")))
-    df = df.join(shared_ids, "event_id", "left").join(shared_orders, "order_id", "left")
-    df = _mark_prior(df, prior)
-    return df.withColumn("in_shared", (F.col("has_id") & F.coalesce(F.col("ev_shared"), F.lit(False)))
-                         | (F.col("acceptable") & (F.coalesce(F.col("ord_shared"), F.lit(False))
-                                                   | F.col("prior_fact"))))
-
-
-def _mark_prior(df: DataFrame, prior: PriorState | None) -> DataFrame:
-    if prior is None or prior.archived_ids is None:
-        return df.withColumn("prior_archived", F.lit(False)).withColumn("prior_fact", F.lit(False))
-    ids = df.filter("has_id").select("event_id").distinct()
-    orders = df.filter("acceptable").select("order_id").distinct()
-    hit_ids = (prior.archived_ids.select("event_id").join(ids, "event_id", "left_semi").distinct()
-               .withColumn("prior_archived", F.lit(True)))
-    hit_orders = (prior.fact_order_ids.select("order_id").join(orders, "order_id", "left_semi").distinct()
-                  .withColumn("_prior_fact", F.lit(True)))
-    df = df.join(hit_ids, "event_id", "left").join(hit_orders, "order_id", "left")
-    return (df.withColumn("prior_archived", F.coalesce(F.col("prior_archived"), F.lit(False)))
-              .withColumn("prior_fact", F.col("acceptable") & F.coalesce(F.col("_prior_fact"), F.lit(False)))
-              .drop("_prior_fact"))
-
-
-_SHARED_COLUMNS = ("arrival", "batch_start", "event_id", "order_id", "has_id", "archivable",
+    parsed = parse_events(spread(lines, "arrival"))
+    has_id = F.coalesce(F.col("t_event_id") == "string", F.lit(False))
+    own = parsed.select(
+        "arrival", "landing_date", "source_file", "line_no", "event_id", "order_id", "customer_id", "product_id", "ingested_at", "status",
+        iso_date_prefix(F.col("event_time")).alias("order_date"), F.col("v_revenue").alias("revenue"), F.col("v_quantity").alias("quantity"),
+        "t_customer_id", "t_product_id", has_id.alias("has_id"), (has_id & rules.present("ingested_at")).alias("archivable"),
+        F.when(~F.col("parsed"), rules.MALFORMED).when(~has_id, rules.missing_field("event_id"))
+        .when(rules.absent("ingested_at"), rules.missing_field("ingested_at")).otherwise(rules.warehouse_measure_reason()).alias("_first"),
+        F.coalesce(rules.order_id_reason(), rules.event_time_reason()).alias("_last"))
+    known = (own.join(first_delivery(customer_master, "customer_id", "_customer_since"), "customer_id", "left")
+             .join(first_delivery(product_master, "product_id", "_product_since"), "product_id", "left"))
+    reason = F.coalesce("_first", rules.reference_reason(_known("_customer_since"), _known("_product_since")), "_last")
+    return (known.withColumn("reason", reason).withColumn("acceptable", F.col("reason").isNull())
+            .drop("_first", "_last", "_customer_since", "_product_since", "t_customer_id", "t_product_id"))
+
+
+_SHARED_COLUMNS = ("arrival", "source_file", "batch_start", "event_id", "order_id", "has_id", "archivable",
                    "acceptable", "prior_archived", "prior_fact")
 
 
-def _mark_committed(lines: DataFrame, failed: DataFrame | None) -> DataFrame:
-    if failed is None:
-        return lines.withColumn("committed", F.lit(True))
-    return (lines.join(failed.withColumn("_failed", F.lit(True)), "batch_start", "left")
-            .withColumn("committed", F.col("_failed").isNull()).drop("_failed"))
+def _shared_lines(classified: DataFrame, prior: PriorState) -> DataFrame:
+    """The lines whose event id or accepted order id another line or an earlier load has too."""
+    def marks(key: str, wanted: str, before: DataFrame | None, name: str) -> DataFrame:
+        """Keys that occur again, and whether an earlier load has them."""
+        here = classified.filter(wanted).groupBy(key).agg(F.count("*").alias("_n"))
+        if before is None:
+            return here.filter("_n > 1").select(key, F.lit(True).alias(f"_{key}"), F.lit(False).alias(name))
+        # The ids of this load pick theirs from the history, which is read once and not regrouped.
+        seen = before.select(key).join(here.select(key), key, "left_semi").distinct().withColumn(name, F.lit(True))
+        return (here.join(seen, key, "left").filter(f"_n > 1 or {name}")
+                .select(key, F.lit(True).alias(f"_{key}"), F.coalesce(name, F.lit(False)).alias(name)))
+
+    ids = marks("event_id", "has_id", prior.archived_ids, "prior_archived")
+    orders = marks("order_id", "acceptable", prior.fact_order_ids, "_in_fact")
+    starts = classified.groupBy("source_file").agg(F.min("arrival").alias("batch_start"))
+    shared = classified.join(ids, "event_id", "left").join(orders, "order_id", "left").filter(
+        (F.col("has_id") & F.col("_event_id")) | (F.col("acceptable") & F.col("_order_id")))
+    return (shared.withColumn("prior_archived", F.coalesce("prior_archived", F.lit(False)))
+            .withColumn("prior_fact", F.col("acceptable") & F.coalesce("_in_fact", F.lit(False)))
+            .join(starts, "source_file").select(*_SHARED_COLUMNS))
 
 
 def _evaluate(shared: DataFrame, failed: DataFrame | None) -> DataFrame:
@@ -144,7 +130,9 @@ def _evaluate(shared: DataFrame, failed: DataFrame | None) -> DataFrame:
     A line of a failed batch is judged as if its own batch were running, so its
     conflicts are those that made the batch fail.
     """
-    s = _mark_committed(shared, failed)
+    s = shared.withColumn("committed", F.lit(True)) if failed is None else (
+        shared.join(failed.select("batch_start", F.lit(True).alias("_failed")), "batch_start", "left")
+        .withColumn("committed", F.col("_failed").isNull()).drop("_failed"))
     arch = s.filter("archivable")
     kept_here = arch.groupBy("event_id", "batch_start").agg(F.min("arrival").alias("_kept_here"))
     kept_done = arch.filter("committed").groupBy("event_id").agg(F.min("arrival").alias("_kept_done"))
@@ -160,51 +148,44 @@ def _evaluate(shared: DataFrame, failed: DataFrame | None) -> DataFrame:
                        EARLIER_BATCH)
                 .when(F.col("accepted") & (F.col("_first_here") < F.col("arrival")), SAME_BATCH))
     return s.withColumn("conflict", conflict).select(
-        "arrival", "batch_start", "committed", "dup", "accepted", "conflict")
+        "arrival", "source_file", "batch_start", "event_id", "order_id", "committed", "dup", "conflict")
+
 
+def settle_batches(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Settle which batches commit; returns the verdicts on shared lines and the failed batches.
 
-def settle_batches(classified: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Settle which batches commit; returns (shared-line verdicts, conflict lines, failed batch starts)."""
-    shared = cut_lineage(classified.filter("in_shared").select(*_SHARED_COLUMNS))
+    A step keeps one row for each batch that has shared lines.
+    """
     failed = None
     while True:
-        verdict = cut_lineage(_evaluate(shared, failed))
-        batches = verdict.groupBy("batch_start").agg(
-            F.bool_or("committed").alias("assumed"), (F.count("conflict") == 0).alias("commits"))
-        failed = batches.filter("not commits").select("batch_start")
+        verdict = _evaluate(shared, failed)
+        batches = stored(verdict.groupBy("source_file", "batch_start").agg(
+            F.bool_or("committed").alias("assumed"), (F.count("conflict") == 0).alias("commits")), "settled-batches")
         if batches.filter("assumed <> commits").isEmpty():
-            return verdict, verdict.filter(F.col("conflict").isNotNull()), failed
+            return verdict, batches.filter("not commits").select("source_file", "batch_start")
+        failed = batches.filter("not commits").select("batch_start")
 
 
 def run_batches(lines: DataFrame, customer_master: DataFrame, product_master: DataFrame,
                 prior: PriorState | None = None) -> LoadOutcome:
-    """Classify and settle every batch in ``lines``; nothing is written."""
+    """Classify and settle every batch in ``lines``; no table of the load is written."""
     prior = prior or PriorState()
-    parsed = parse_events(spread(lines, "arrival")).persist(StorageLevel.MEMORY_AND_DISK)
-    classified = cut_lineage(classify_lines(lines, customer_master, product_master, prior, parsed))
-    parsed.unpersist()
-    verdict, conflicts, failed = settle_batches(classified)
-    plain = (_mark_committed(classified.filter(~F.col("in_shared")), failed)
-             .withColumn("dup", F.col("has_id") & F.col("prior_archived"))
-             .withColumn("accepted", F.col("acceptable") & ~F.col("dup")))
-    shared = (classified.filter("in_shared").drop("batch_start")
-              .join(verdict.drop("conflict"), "arrival"))
-    fates = plain.unionByName(shared)
-    reason = F.coalesce(F.col("pre_reason"),
-                        F.when(~F.col("archivable"), rules.missing_field("ingested_at")),
-                        F.col("post_reason"))
-    fates = (fates.withColumn("fate", F.when(F.col("dup"), DUPLICATE)
-                              .when(F.col("accepted"), ACCEPTED).otherwise(REJECTED))
-                  .withColumn("reason", F.when(F.col("fate") == REJECTED, reason))
-                  .withColumn("archived", F.col("archivable") & ~F.col("dup")))
-    batches = _batch_rows(fates, prior)
-    conflict_rows = (classified.select("arrival", "source_file", "order_id", "event_id")
-                     .join(conflicts.select("arrival", "conflict"), "arrival"))
-    return LoadOutcome(fates, batches, conflict_rows, failed)
+    classified = stored(classify_lines(lines, customer_master, product_master), "classified-lines")
+    verdict, failed = settle_batches(stored(_shared_lines(classified, prior), "shared-lines"))
+    fates = (classified.join(verdict.filter("dup").select("arrival", "dup"), "arrival", "left")
+             .join(failed.select("source_file", F.lit(True).alias("_failed")), "source_file", "left"))
+    dup = F.col("dup").isNotNull()
+    fates = (fates.withColumn("committed", F.col("_failed").isNull())
+             .withColumn("fate", F.when(dup, DUPLICATE).when(F.col("acceptable"), ACCEPTED).otherwise(REJECTED))
+             .withColumn("archived", F.col("archivable") & ~dup).withColumn("reason", F.when(~dup, F.col("reason")))
+             .drop("dup", "_failed", "has_id", "archivable", "acceptable"))
+    conflicts = verdict.filter("conflict is not null").select("arrival", "source_file", "order_id", "event_id", "conflict")
+    return LoadOutcome(lines, fates, _batch_rows(fates, prior), conflicts, failed)
 
 
 def _batch_rows(fates: DataFrame, prior: PriorState) -> DataFrame:
-    per = fates.groupBy("source_file", "batch_start", "committed").agg(
+    per = fates.groupBy("source_file", "committed").agg(
+        F.min("arrival").alias("batch_start"), F.max("landing_date").alias("landing_date"),
         F.count("*").alias("received"),
         F.count_if(F.col("fate") == ACCEPTED).alias("_inserted"),
         F.count_if(F.col("fate") == DUPLICATE).alias("_duplicates"),
@@ -219,7 +200,7 @@ def _batch_rows(fates: DataFrame, prior: PriorState) -> DataFrame:
                           + F.sum(F.coalesce("inserted", F.lit(0))).over(order))
               .withColumn("run_id", F.when(keep, F.lit(prior.last_run_id).cast("bigint")
                                            + F.sum(F.when(keep, 1).otherwise(0)).over(order))))
-    return per.select(*BATCH_COLUMNS, "batch_start", "run_id")
+    return per.select(*BATCH_COLUMNS, "batch_start", "run_id", "landing_date")
 
 
 def _batch_window():
@@ -228,26 +209,27 @@ def _batch_window():
 
 # ---------------------------------------------------------------- result tables
 
-def fact_rows(fates: DataFrame) -> DataFrame:
-    """Accepted lines of committed batches as typed fact rows, with their landing day."""
-    return (fates.filter(F.col("committed") & (F.col("fate") == ACCEPTED))
-            .select("order_id", "event_id", "customer_id", "product_id",
-                    iso_date_prefix(F.col("event_time")).alias("order_date"), "status",
-                    F.col("v_revenue").alias("revenue"), F.col("v_quantity").alias("quantity"),
-                    "landing_date", "arrival"))
+def fact_rows(load: LoadOutcome) -> DataFrame:
+    """Accepted lines of committed batches as fact rows, with their landing day."""
+    return load.lines.filter(F.col("committed") & (F.col("fate") == ACCEPTED)).select(*FACT_COLUMNS, "landing_date", "arrival")
+
+
+def _with_text(load: LoadOutcome, rows: DataFrame) -> DataFrame:
+    return rows.join(load.landed.select("arrival", F.col("line").alias("payload")), "arrival")
 
 
-def archive_rows(fates: DataFrame) -> DataFrame:
+def archive_rows(load: LoadOutcome) -> DataFrame:
     """First stored copy of each event id: archived lines of committed batches."""
-    return (fates.filter(F.col("committed") & F.col("archived"))
-            .select("event_id", F.col("line").alias("payload"), "ingested_at", "arrival"))
+    kept = load.lines.filter(F.col("committed") & F.col("archived")).select("arrival", "event_id", "ingested_at")
+    return _with_text(load, kept).select("event_id", "payload", "ingested_at", "arrival")
 
 
-def reject_rows(fates: DataFrame) -> DataFrame:
+def reject_rows(load: LoadOutcome) -> DataFrame:
     """Rejected lines of committed batches, keyed for the quarantine."""
-    return (fates.filter(F.col("committed") & (F.col("fate") == REJECTED))
-            .select(F.col("qkey").alias("event_id"), "reason", F.col("line").alias("payload"),
-                    "arrival", "landing_date"))
+    place = F.concat(F.lit("line-"), "source_file", F.lit(":"), F.col("line_no").cast("string"))
+    rejected = load.lines.filter(F.col("committed") & (F.col("fate") == REJECTED)).select(
+        "arrival", F.coalesce("event_id", place).alias("event_id"), "reason", "landing_date", "source_file")
+    return _with_text(load, rejected).select("event_id", "reason", "payload", "arrival", "landing_date", "source_file")
 
 
 def quarantine_view(rejects: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def _load(spark: SparkSession, tables: str) -> wh.LoadOutcome:
 
 
 def _fact(spark: SparkSession, tables: str) -> DataFrame:
-    return wh.fact_rows(_load(spark, tables).lines)
+    return wh.fact_rows(_load(spark, tables))
 
 
 def event_scan_tolerant(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,13 +93,13 @@ def warehouse_fact_orders(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def warehouse_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    rejects = wh.reject_rows(_load(spark, tables).lines)
+    rejects = wh.reject_rows(_load(spark, tables))
     return wh.quarantine_view(rejects.select("event_id", "reason", "payload", "arrival")).select(
         "event_id", "reason", "payload")
 
 
 def warehouse_raw_events(spark: SparkSession, tables: str) -> DataFrame:
-    return wh.archive_rows(_load(spark, tables).lines).select("event_id", "payload", "ingested_at")
+    return wh.archive_rows(_load(spark, tables)).select("event_id", "payload", "ingested_at")
 
 
 def warehouse_run_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -176,7 +176,7 @@ def export_quality(report: DataFrame, path: str) -> DataFrame:
 
 def unretried_reference_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantined unknown-key rejects whose key was delivered later; the load never retries them."""
-    q = wh.quarantine_view(wh.reject_rows(_load(spark, tables).lines).select(
+    q = wh.quarantine_view(wh.reject_rows(_load(spark, tables)).select(
         "event_id", "reason", "payload", "arrival"))
     return unretried_from_quarantine(q, T.customer_master(spark, tables), T.product_master(spark, tables))
 

@@ -9,8 +9,7 @@ complete value.
 
 For every member the parse keeps its JSON type (absent, null, string, number,
 boolean, object, array), its string value when it is a string, and typed
-number values; ``revenue_json`` and ``quantity_json`` keep the member's text
-as written.
+number values.  The scans add the text of both measures as written.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import MONEY
+from shoplake.functions.text import cut_decimal
 
 # The seven text members of an order event.
 TEXT_FIELDS = ("event_id", "order_id", "customer_id", "product_id", "event_time", "ingested_at", "status")
@@ -33,9 +33,8 @@ _SENTINEL_JSON = ',"\\u0001end-of-line\\u0001"]'
 # Public columns of the tolerant scan.
 SCAN_COLUMNS = ("arrival", "source_file", "line_no", "parsed") + TEXT_FIELDS + ("revenue_json", "quantity_json")
 
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# A scalar JSON value as written: number, string, or literal.
-_RAW_SCALAR = rf"^(-?[0-9][0-9.eE+-]*|{_STRING}|null|true|false)"
+# The parts of a JSON text: strings, brackets, commas, colons, and what lies between.
+_PART = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\],:]|[^"{}\[\],:]+'
 
 
 def _member_type(member: Column) -> Column:
@@ -49,34 +48,36 @@ def _member_type(member: Column) -> Column:
             .otherwise("array"))
 
 
-def _raw_text(line: Column, name: str, member: Column) -> Column:
-    """The member's value as written in the line; objects and arrays are re-serialised.
+def _written(line: Column, name: str) -> Column:
+    """The value of an object's own member as written, up to where its brackets close."""
+    at_key = lambda s, part: (s["depth"] == 1) & s["before"].isin("{", ",") & (part == f'"{name}"')
 
-    The line is cut behind every key of that name.  The member's value starts the
-    part before which one bracket is open; keys of nested objects lie deeper.
-    """
-    def opened(part: Column) -> Column:
-        plain = F.regexp_replace(part, _STRING, "")
-        return F.regexp_count(plain, F.lit(r"[{\[]")) - F.regexp_count(plain, F.lit(r"[}\]]"))
+    def step(s: Column, part: Column) -> Column:
+        depth = s["depth"] + F.when(part.isin("{", "["), 1).when(part.isin("}", "]"), -1).otherwise(0)
+        ends = (s["stage"] == 2) & ((depth == 0) | ((depth == 1) & (part == ",")))
+        stage = (F.when(at_key(s, part), 1).when((s["stage"] == 1) & (part == ":"), 2).when(ends, 3).otherwise(s["stage"]))
+        return F.struct(depth.alias("depth"), F.when(F.trim(part) == "", s["before"]).otherwise(part).alias("before"), stage.alias("stage"),
+                        F.when((s["stage"] == 2) & ~ends, F.concat(s["text"], part)).otherwise(s["text"]).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("before"), F.lit(0).alias("stage"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(line, F.lit(_PART), F.lit(0)), start, step, lambda s: F.trim(s["text"], F.lit(" \t\r\n")))
 
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("value"))
-    value = F.aggregate(
-        F.split(line, rf'(?<!\\)"{name}"\s*:\s*'), start,
-        lambda found, part: F.struct((found["depth"] + opened(part)).alias("depth"),
-                                     F.when(found["depth"] == 1, part).otherwise(found["value"]).alias("value")),
-        lambda found: found["value"])
-    written = F.regexp_extract(value, _RAW_SCALAR, 1)
-    return F.when(member.isNotNull(), F.when(written != "", written).otherwise(F.to_json(member)))
+
+def _with_written_measures(parsed: DataFrame) -> DataFrame:
+    """Add ``revenue_json`` and ``quantity_json``; null when the member is absent."""
+    for name in MEASURE_FIELDS:
+        parsed = parsed.withColumn(f"{name}_json", F.when(F.col(f"t_{name}").isNotNull(), _written(F.col("line"), name)))
+    return parsed
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
     """Add the parse result to landed lines.
 
-    Adds ``parsed``, the text members, ``revenue_json`` and ``quantity_json``
-    (all null when not parsed), and for every member ``t_<name>`` (its JSON
-    type, null when absent) plus typed values ``v_revenue`` (decimal(18,2)),
-    ``n_revenue`` and ``n_quantity`` (double), ``v_quantity`` (int) and
-    ``d_quantity`` (exact decimal) for number members.
+    Adds ``parsed``, the text members (null when not parsed), and for every member
+    ``t_<name>`` (its JSON type, null when absent).  Number members get ``n_revenue``
+    and ``n_quantity`` (double), ``d_revenue`` and ``d_quantity`` (decimals without the
+    digits after the tenth place), ``v_revenue`` (decimal(18,2)), ``v_quantity`` (int)
+    and ``whole_quantity``, which looks at all digits.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(_SENTINEL_JSON)))
     df = lines.withColumn("_w", wrapped)
@@ -94,29 +95,29 @@ def parse_events(lines: DataFrame) -> DataFrame:
     for name in TEXT_FIELDS:
         m = F.col(f"_m_{name}")
         out.append(F.when(F.col(f"t_{name}") == "string", F.variant_get(m, "$", "string")).alias(name))
-    for name in MEASURE_FIELDS:
-        out.append(_raw_text(F.col("line"), name, F.col(f"_m_{name}")).alias(f"{name}_json"))
     out += [F.col(f"t_{name}") for name in TEXT_FIELDS + MEASURE_FIELDS]
     rev, qty = F.col("_m_revenue"), F.col("_m_quantity")
     is_rev_num = F.col("t_revenue") == "number"
     is_qty_num = F.col("t_quantity") == "number"
     out += [
-        F.when(is_rev_num, F.try_variant_get(rev, "$", "decimal(38,10)")).alias("d_revenue"),
+        F.when(is_rev_num, cut_decimal(F.variant_get(rev, "$", "string"))).alias("d_revenue"),
         F.when(is_rev_num, F.try_variant_get(rev, "$", "double")).alias("n_revenue"),
         F.when(is_qty_num, F.try_variant_get(qty, "$", "double")).alias("n_quantity"),
-        F.when(is_qty_num, F.try_variant_get(qty, "$", "decimal(38,10)")).alias("d_quantity"),
+        F.when(is_qty_num, cut_decimal(F.variant_get(qty, "$", "string"))).alias("d_quantity"),
+        F.when(is_qty_num, ~F.variant_get(qty, "$", "string").rlike(r"^-?[0-9]*\.[0-9]*[1-9][0-9]*\z")).alias("_whole"),
         F.when(F.col("t_revenue") == "string", F.variant_get(rev, "$", "string")).alias("s_revenue"),
         F.when(F.col("t_quantity") == "string", F.variant_get(qty, "$", "string")).alias("s_quantity"),
     ]
     parsed = df.select(*out)
     return (parsed
             .withColumn("v_revenue", F.round(F.col("d_revenue"), 2).try_cast(MONEY))
-            .withColumn("v_quantity", F.col("d_quantity").try_cast("int")))
+            .withColumn("v_quantity", F.col("d_quantity").try_cast("int"))
+            .withColumn("whole_quantity", F.col("_whole") & (F.col("n_quantity") == F.floor("n_quantity"))).drop("_whole"))
 
 
 def event_scan_tolerant(lines: DataFrame) -> DataFrame:
     """Every landed line with its position, parse flag and event fields."""
-    return parse_events(lines).select(*SCAN_COLUMNS)
+    return _with_written_measures(parse_events(lines)).select(*SCAN_COLUMNS)
 
 
 def blank(line: Column) -> Column:
@@ -143,4 +144,4 @@ def strict_parse(lines: DataFrame) -> DataFrame:
 
 def event_scan_strict(lines: DataFrame) -> DataFrame:
     """Blank lines skipped; any other line that does not parse fails the read."""
-    return strict_parse(lines).select(*[c for c in SCAN_COLUMNS if c != "parsed"])
+    return _with_written_measures(strict_parse(lines)).select(*[c for c in SCAN_COLUMNS if c != "parsed"])

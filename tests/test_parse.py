@@ -3,10 +3,12 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from lines import LINE_SCHEMA, event, landed
 from sequential_model import parse_line
-from shoplake.sources.events import event_scan_strict, event_scan_tolerant
+from shoplake.functions.text import plain_decimal
+from shoplake.sources.events import event_scan_strict, event_scan_tolerant, parse_events
 
 # Made-up lines: clean, corrupted, blank, non-objects and odd members.
 ODD_LINES = [
@@ -17,15 +19,20 @@ ODD_LINES = [
     ' {"event_id": "E2", "status": null, "revenue": -20} ', '{"o": {"revenue": 1}, "revenue": 3}',
     '{"revenue": 129.40, "o": [{"revenue": 1.10}], "quantity" : 1e2}', '{"o": {"revenue": 129.4, "quantity": 5}, "revenue": 129.40}',
     r'{"a": "{\"revenue\": 5", "x\"revenue": 7.0, "revenue": 6.50, "quantity": "\"2\""}', '{"o": {"revenue": 1}}',
+    '{"revenue": {"a": 1,  "revenue":[1, 2]} , "quantity":[ ]}', '{ "quantity" :\t[{"b": "]"},  2] }', '{"k": "revenue", "revenue"\t: "a, b" }',
 ]
 
 
-def _raw(line, name):
-    obj = json.loads(line, parse_float=lambda s: ("n", s), parse_int=lambda s: ("n", s))
-    if name not in obj:
-        return None
-    v = obj[name]
-    return v[1] if isinstance(v, tuple) else json.dumps(v)
+def _written(line, name):
+    """The member's text, found by decoding one JSON value after the other."""
+    decoder, at = json.JSONDecoder(), line.index("{") + 1
+    space = lambda i: i + len(line[i:]) - len(line[i:].lstrip(" \t\r\n,:"))
+    while line[at := space(at)] != "}":
+        key, at = decoder.raw_decode(line, at)
+        start = space(at)
+        _, at = decoder.raw_decode(line, start)
+        if key == name:
+            return line[start:at]
 
 
 def test_tolerant_scan_matches_strict_json(spark):
@@ -39,8 +46,8 @@ def test_tolerant_scan_matches_strict_json(spark):
             continue
         for name in ("event_id", "order_id", "status", "event_time"):
             assert got[name] == (obj.get(name) if isinstance(obj.get(name), str) else None)
-        assert got["revenue_json"] == _raw(row["line"], "revenue")
-        assert got["quantity_json"] == _raw(row["line"], "quantity")
+        assert got["revenue_json"] == _written(row["line"], "revenue")
+        assert got["quantity_json"] == _written(row["line"], "quantity")
 
 
 def test_strict_scan_skips_blank_and_fails_on_malformed(spark):
@@ -50,3 +57,14 @@ def test_strict_scan_skips_blank_and_fails_on_malformed(spark):
     bad = spark.createDataFrame(landed([(0, [event(1), event(2)[:30]])]), LINE_SCHEMA)
     with pytest.raises(Exception, match="malformed JSON line"):
         event_scan_strict(bad).collect()
+
+
+def test_measures_are_exact_however_long(spark):
+    # Made-up measures with more decimals than a column keeps.
+    cases = {"1.00000000001": (False, "1.00"), "1e-12": (False, "0.00"), "1.0": (True, "1.00"), "2.00000000000000000001": (False, "2.00"), "1e2": (True, "100.00"),
+             "1.00499999999999": (False, "1.00"), "1.005": (False, "1.01"), "3": (True, "3.00"), "0.99999999999": (False, "1.00")}
+    rows = landed([(0, ['{"revenue": %s, "quantity": %s}' % (n, n) for n in cases])])
+    got = parse_events(spark.createDataFrame(rows, LINE_SCHEMA)).orderBy("arrival").collect()
+    assert [(r["whole_quantity"], str(r["v_revenue"])) for r in got] == list(cases.values())
+    passes = spark.createDataFrame([(n,) for n in cases], "text string").select(plain_decimal(F.col("text"))).collect()
+    assert [None if r[0] is None else str(r[0]) for r in passes] == [None if "e" in n else text for n, (_, text) in cases.items()]

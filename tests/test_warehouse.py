@@ -16,16 +16,16 @@ def check_against_model(spark, rows, cust, prod):
     expected_rows, state = run_load(rows, cust, prod)
     got = {r["source_file"]: r.asDict() for r in out.batches.select(*wh.BATCH_COLUMNS).collect()}
     assert got == {r["source_file"]: r for r in expected_rows}
-    fact = {r["order_id"]: r for r in wh.fact_rows(out.lines).collect()}
+    fact = {r["order_id"]: r for r in wh.fact_rows(out).collect()}
     assert set(fact) == set(state["fact"])
     for oid, r in fact.items():
         e = state["fact"][oid]
         assert (r["event_id"], r["customer_id"], r["status"], r["order_date"], r["quantity"]) == (
             e["event_id"], e["customer_id"], e["status"], e["order_date"], e["quantity"])
         assert r["revenue"] == e["revenue"]
-    q = wh.quarantine_view(wh.reject_rows(out.lines).select("event_id", "reason", "payload", "arrival"))
+    q = wh.quarantine_view(wh.reject_rows(out).select("event_id", "reason", "payload", "arrival"))
     assert {r["event_id"]: (r["reason"], r["payload"]) for r in q.collect()} == state["quarantine"]
-    archive = {r["event_id"]: r["payload"] for r in wh.archive_rows(out.lines).collect()}
+    archive = {r["event_id"]: r["payload"] for r in wh.archive_rows(out).collect()}
     assert archive == {k: v[0] for k, v in state["archive"].items()}
     return out
 
@@ -40,7 +40,7 @@ def test_fates_in_order(spark):
         (1, [event(4), event(1, status="returned"), event(14, revenue=0)]),
     ])
     out = check_against_model(spark, rows, customers("C000000001"), products("P00001"))
-    reasons = {r["event_id"]: r["reason"] for r in wh.reject_rows(out.lines).collect()}
+    reasons = {r["event_id"]: r["reason"] for r in wh.reject_rows(out).collect()}
     assert reasons["E000000000002"] == "invalid measure or status"
     assert reasons["E000000000005"] == "unknown customer"
     assert reasons["E000000000008"] == "invalid type: event_time"
@@ -127,8 +127,8 @@ def test_payload_kept_exactly(spark):
     rows = landed([(0, [raw])])
     lines, cm, pm = frames(spark, rows, customers("C000000001"), products("P00001"))
     out = wh.run_batches(lines, cm, pm)
-    fact = wh.fact_rows(out.lines).collect()
+    fact = wh.fact_rows(out).collect()
     assert fact[0]["order_date"].isoformat() == "2026-01-01"
     assert str(fact[0]["revenue"]) == "129.40"
-    assert wh.archive_rows(out.lines).collect()[0]["payload"] == raw
+    assert wh.archive_rows(out).collect()[0]["payload"] == raw
     assert json.loads(raw)["quantity"] == fact[0]["quantity"]
