@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.money import COMPLETED, RETURNED, mean_money, net_amount, percent, round_money
+from shoplake.functions.money import COMPLETED, MONEY, RETURNED, mean_money, net_amount, percent, round_money
 
 
 
@@ -181,3 +181,23 @@ def approx_segment_customers(fct: DataFrame, relative_error: float = 0.01) -> Da
     return fct.groupBy("customer_segment").agg(
         F.count("*").alias("total_orders"),
         F.approx_count_distinct("customer_id", rsd=relative_error).alias("approx_customers"))
+
+
+CUBE_DIMENSIONS = ("month", "region", "customer_segment", "category")
+
+
+def sales_cube(fct: DataFrame) -> DataFrame:
+    """Sales, profit and distinct customers for every combination of month, region, segment and category.
+
+    ``grouped_by`` names the dimensions of a row; the others are null there and mean
+    all.  A null in a named dimension means unknown.  Rows are added up by customer
+    before they are multiplied by the 16 groupings.
+    """
+    measures = {"total_orders": "orders", "total_units_sold": "units", "total_revenue": "revenue", "estimated_profit": "profit"}
+    dealt = fct.withColumn("month", F.date_format("order_date", "yyyy-MM")).groupBy(*CUBE_DIMENSIONS, "customer_id").agg(
+        F.count("*").alias("orders"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"), F.sum("estimated_profit").alias("profit"))
+    named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS])
+    rows = dealt.cube(*CUBE_DIMENSIONS).agg(named.alias("grouped_by"), F.count_distinct("customer_id").alias("total_customers"),
+                                            *[F.sum(c).alias(name) for name, c in measures.items()])
+    return rows.select("grouped_by", *CUBE_DIMENSIONS, "total_orders", "total_customers", "total_units_sold",
+                       F.col("total_revenue").cast(MONEY).alias("total_revenue"), F.col("estimated_profit").cast(MONEY).alias("estimated_profit"))

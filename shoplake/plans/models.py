@@ -86,6 +86,10 @@ def approx_segment_customers(spark: SparkSession, tables: str) -> DataFrame:
     return marts.approx_segment_customers(fct_sales(spark, tables))
 
 
+def dashboard_sales_cube(spark: SparkSession, tables: str) -> DataFrame:
+    return marts.sales_cube(fct_sales(spark, tables))
+
+
 def reconcile(models: dict[str, DataFrame]) -> DataFrame:
     return quality.mart_reconciliation(models["fct_sales"], {MART_NAMES[k]: models[k] for k in MART_NAMES})
 

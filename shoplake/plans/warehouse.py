@@ -66,7 +66,8 @@ class PriorState:
 class LoadOutcome:
     """Per-line fates, per-batch rows and conflicts of one load over many batches."""
     landed: DataFrame       # the lines as landed, with their text
-    lines: DataFrame        # every line by arrival: typed fields, fate, reason, archived, committed
+    lines: DataFrame        # every line by arrival: typed fields, fate, reason, archived, committed,
+                            # and acceptable: whether it passes every rule, also as a duplicate
     batches: DataFrame      # one row per batch, BATCH_COLUMNS plus batch_start and run_id
     conflicts: DataFrame    # lines that stopped their batch from committing
     failed_batches: DataFrame  # source_file and batch_start of every batch that commits nothing
@@ -178,7 +179,7 @@ def run_batches(lines: DataFrame, customer_master: DataFrame, product_master: Da
     fates = (fates.withColumn("committed", F.col("_failed").isNull())
              .withColumn("fate", F.when(dup, DUPLICATE).when(F.col("acceptable"), ACCEPTED).otherwise(REJECTED))
              .withColumn("archived", F.col("archivable") & ~dup).withColumn("reason", F.when(~dup, F.col("reason")))
-             .drop("dup", "_failed", "has_id", "archivable", "acceptable"))
+             .drop("dup", "_failed", "has_id", "archivable"))
     conflicts = verdict.filter("conflict is not null").select("arrival", "source_file", "order_id", "event_id", "conflict")
     return LoadOutcome(lines, fates, _batch_rows(fates, prior), conflicts, failed)
 
@@ -228,8 +229,8 @@ def reject_rows(load: LoadOutcome) -> DataFrame:
     """Rejected lines of committed batches, keyed for the quarantine."""
     place = F.concat(F.lit("line-"), "source_file", F.lit(":"), F.col("line_no").cast("string"))
     rejected = load.lines.filter(F.col("committed") & (F.col("fate") == REJECTED)).select(
-        "arrival", F.coalesce("event_id", place).alias("event_id"), "reason", "landing_date", "source_file")
-    return _with_text(load, rejected).select("event_id", "reason", "payload", "arrival", "landing_date", "source_file")
+        "arrival", F.coalesce("event_id", place).alias("event_id"), "reason", "landing_date")
+    return _with_text(load, rejected).select("event_id", "reason", "payload", "arrival", "landing_date")
 
 
 def quarantine_view(rejects: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.rules import reference_reason, warehouse_measure_reason
-from shoplake.operators import marts
+from shoplake.operators import history, marts
 from shoplake.operators.dimensions import current_customers as _current_customers
 from shoplake.operators.dimensions import current_products as _current_products
 from shoplake.operators.dimensions import first_delivery
 from shoplake.operators.keyed import spread
 from shoplake.operators.quality import warehouse_quality_report as _quality
+from shoplake.operators.staging import stg_products
 from shoplake.plans import warehouse as wh
 from shoplake.session import stored, work_folder
 from shoplake.sources import lake
@@ -156,6 +157,17 @@ def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
     return marts.cohort_retention(_fact(spark, tables))
 
 
+def customer_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of a customer's region and segment, with the sales made under it."""
+    found = history.versions(T.customer_master(spark, tables), "customer_id", ["region", "segment"])
+    return history.sales_by_version(_fact(spark, tables), found, "customer_id")
+
+
+def profit_at_order_cost(spark: SparkSession, tables: str) -> DataFrame:
+    """Profit by month and category at the cost of the order's day, beside the latest cost."""
+    return history.profit_at_order_cost(_fact(spark, tables), T.product_master(spark, tables), stg_products(current_products(spark, tables)))
+
+
 def warehouse_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     report = _quality(_fact(spark, tables), current_customers(spark, tables), current_products(spark, tables))
     return export_quality(report, work_folder(spark, "quality-report-json"))
