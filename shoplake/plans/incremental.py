@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions import rules
 from shoplake.operators import marts
 from shoplake.operators.dimensions import upsert_dimension
 from shoplake.operators.quality import warehouse_quality_report
@@ -48,6 +49,9 @@ DAILY_SCHEMA = ("order_date date, orders bigint, net decimal(28,2), completed_re
 WRITE_STEPS = ("dimensions", "raw_events", "fact_orders", "quarantine", "daily_sales")
 
 
+QUARANTINED, FAILED_BATCH, ORDER_CONFLICT = "quarantine", "failed batch", "order conflict"
+
+
 class StopRequested(RuntimeError):
     """Raised when a run is asked to stop after a given write."""
 
@@ -101,8 +105,9 @@ class WarehouseLake:
         return self._table("raw_events", ARCHIVE_SCHEMA, self.committed().ingests)
 
     def quarantine(self) -> DataFrame:
+        """The last reject of each key, without events that were taken in since."""
         rows = self._table("quarantine", QUARANTINE_SCHEMA, self.committed().ingests)
-        return wh.quarantine_view(rows.select("event_id", "reason", "payload", "arrival"))
+        return wh.quarantine_view(rows.select("event_id", "reason", "payload", "arrival")).filter("reason is not null")
 
     def run_history(self) -> DataFrame:
         return (self.batches().filter("committed")
@@ -170,6 +175,60 @@ class WarehouseLake:
                 rows = rows.filter(F.col("delivery_date") > F.lit(since))
             self._write(rows, name, ingest)
 
+    def repair(self, lines: DataFrame, customer_master: DataFrame, product_master: DataFrame) -> DataFrame:
+        """Take in what the loads left out; returns one row per line tried again.
+
+        Lines of batches that committed nothing, and lines quarantined for an unknown
+        customer or product, are run together with all deliveries visible.  An order id
+        that the fact has, or an earlier line brings, rejects its own line only.  The run
+        is committed like a load; a second repair inserts nothing.
+        """
+        done = self.committed()
+        failed = self.batches().groupBy("source_file").agg(F.bool_or("committed").alias("_ever")).filter("not _ever")
+        waiting = self.quarantine().filter(F.col("reason").isin(rules.UNKNOWN_CUSTOMER, rules.UNKNOWN_PRODUCT))
+        again = (lines.join(waiting.select("arrival", F.lit(QUARANTINED).alias("_waiting")), "arrival", "left")
+                 .join(failed.select("source_file", F.lit(FAILED_BATCH).alias("_failed")), "source_file", "left")
+                 .withColumn("origin", F.coalesce("_waiting", "_failed")).filter("origin is not null"))
+        again = stored(again.select(*lines.columns, "origin"), "lines-again")
+        tried = wh.classify_lines(again.drop("origin"), customer_master, product_master, F.lit("9999-12-31").cast("date")).join(
+            again.select("arrival", "origin"), "arrival")
+
+        new = (F.col("origin") == FAILED_BATCH) & F.col("archivable")
+        first = tried.filter(new).groupBy("event_id").agg(F.min("arrival").alias("_first"))
+        archived = self.raw_events().select("event_id").join(tried.select("event_id"), "event_id", "left_semi").distinct()
+        tried = tried.join(first, "event_id", "left").join(archived.withColumn("_archived", F.lit(True)), "event_id", "left")
+        tried = tried.withColumn("dup", (F.col("origin") == FAILED_BATCH) & F.col("has_id") & (
+            F.col("_archived").isNotNull() | F.coalesce(F.col("_first") < F.col("arrival"), F.lit(False))))
+        brings = F.col("acceptable") & ~F.col("dup")
+        orders = tried.filter(brings).groupBy("order_id").agg(F.min("arrival").alias("_brought"))
+        held = self.fact_orders().select("order_id").join(orders, "order_id", "left_semi").distinct()
+        tried = tried.join(orders, "order_id", "left").join(held.withColumn("_held", F.lit(True)), "order_id", "left")
+        conflict = brings & (F.col("_held").isNotNull() | (F.col("_brought") < F.col("arrival")))
+        tried = stored(tried.withColumn("reason", F.when(conflict, ORDER_CONFLICT).when(~F.col("dup"), F.col("reason")))
+                       .withColumn("outcome", F.when(F.col("dup"), "duplicate").when(F.col("reason").isNull(), "inserted").otherwise("rejected"))
+                       .withColumn("keeps", new & ~F.col("dup")), "tried-again")
+
+        ingest, inserted = max(done.ingests, default=0) + 1, tried.filter("outcome = 'inserted'")
+        fact = inserted.select(*wh.FACT_COLUMNS, "landing_date", "arrival")
+        # An inserted event is archived and never rejected again, so its mark outlasts every reject.
+        taken_out = inserted.select("event_id", F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("payload"),
+                                    F.lit(2 ** 63 - 1).alias("arrival"), "landing_date")
+        rejects = wh.with_text(again, tried.filter("outcome = 'rejected'").select("arrival", wh.quarantine_key().alias("event_id"), "reason", "landing_date"))
+        last_day = customer_master.select("delivery_date").union(product_master.select("delivery_date")).agg(F.max("delivery_date")).first()[0]
+        self._write_dimensions(customer_master, product_master, done.last_landing, last_day, ingest)
+        self._write(wh.with_text(again, tried.filter("keeps").select("arrival", "event_id", "ingested_at")).select(
+            "event_id", "payload", "ingested_at", "arrival"), "raw_events", ingest)
+        self._write(fact, "fact_orders", ingest)
+        self._write(taken_out.unionByName(rejects), "quarantine", ingest)
+        self._write(marts.daily_partials(fact), "daily_sales", ingest)
+        count = lambda outcome: F.count_if(F.col("outcome") == outcome)
+        self._write(tried.agg(
+            F.lit(f"repair-{ingest}").alias("source_file"), F.lit(True).alias("committed"), F.count("*").alias("received"), count("inserted").alias("inserted"),
+            count("duplicate").alias("duplicates"), count("rejected").alias("rejected"), (count("inserted") + done.fact_rows).alias("fact_orders"),
+            F.lit(2 ** 63 - 1).alias("batch_start"), F.lit(done.last_run_id + 1).cast("bigint").alias("run_id"),
+            F.lit(last_day).cast("date").alias("landing_date"), F.current_timestamp().alias("processed_at")), "batches", ingest)
+        return tried.select("arrival", "source_file", "event_id", "origin", "outcome", "reason")
+
     # ------------------------------------------------------------ reports
 
     def export_reports(self, folder: str | None = None) -> None:
@@ -231,3 +290,10 @@ def warehouse_run_history(spark: SparkSession, tables: str) -> DataFrame:
     lake_ = WarehouseLake(spark, work_folder(spark, "warehouse-history"))
     lake_.load(*_inputs(spark, tables))
     return lake_.run_history()
+
+
+def warehouse_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """Load everything, then take in failed batches and events whose keys were delivered later."""
+    lake_ = WarehouseLake(spark, work_folder(spark, "warehouse-repair"))
+    lake_.load(*_inputs(spark, tables))
+    return lake_.repair(*_inputs(spark, tables))

@@ -73,13 +73,11 @@ class LoadOutcome:
     failed_batches: DataFrame  # source_file and batch_start of every batch that commits nothing
 
 
-def _known(since: str) -> Column:
-    return F.col(since) <= F.col("landing_date")
-
-
-def classify_lines(lines: DataFrame, customer_master: DataFrame, product_master: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, customer_master: DataFrame, product_master: DataFrame,
+                   known_by: Column | None = None) -> DataFrame:
     """Typed fields of every line and the parts of its fate that do not depend on other lines.
 
+    A key counts as known if it was delivered by the day ``known_by``, the landing day by default.
     ``reason`` is the reject reason if the line is no duplicate, ``archivable`` says
     whether it is archived then, and ``acceptable`` whether it passes every rule.
     """
@@ -94,7 +92,8 @@ def classify_lines(lines: DataFrame, customer_master: DataFrame, product_master:
         F.coalesce(rules.order_id_reason(), rules.event_time_reason()).alias("_last"))
     known = (own.join(first_delivery(customer_master, "customer_id", "_customer_since"), "customer_id", "left")
              .join(first_delivery(product_master, "product_id", "_product_since"), "product_id", "left"))
-    reason = F.coalesce("_first", rules.reference_reason(_known("_customer_since"), _known("_product_since")), "_last")
+    day = F.col("landing_date") if known_by is None else known_by
+    reason = F.coalesce("_first", rules.reference_reason(F.col("_customer_since") <= day, F.col("_product_since") <= day), "_last")
     return (known.withColumn("reason", reason).withColumn("acceptable", F.col("reason").isNull())
             .drop("_first", "_last", "_customer_since", "_product_since", "t_customer_id", "t_product_id"))
 
@@ -215,22 +214,26 @@ def fact_rows(load: LoadOutcome) -> DataFrame:
     return load.lines.filter(F.col("committed") & (F.col("fate") == ACCEPTED)).select(*FACT_COLUMNS, "landing_date", "arrival")
 
 
-def _with_text(load: LoadOutcome, rows: DataFrame) -> DataFrame:
-    return rows.join(load.landed.select("arrival", F.col("line").alias("payload")), "arrival")
+def with_text(landed: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(landed.select("arrival", F.col("line").alias("payload")), "arrival")
+
+
+def quarantine_key() -> Column:
+    place = F.concat(F.lit("line-"), "source_file", F.lit(":"), F.col("line_no").cast("string"))
+    return F.coalesce("event_id", place)
 
 
 def archive_rows(load: LoadOutcome) -> DataFrame:
     """First stored copy of each event id: archived lines of committed batches."""
     kept = load.lines.filter(F.col("committed") & F.col("archived")).select("arrival", "event_id", "ingested_at")
-    return _with_text(load, kept).select("event_id", "payload", "ingested_at", "arrival")
+    return with_text(load.landed, kept).select("event_id", "payload", "ingested_at", "arrival")
 
 
 def reject_rows(load: LoadOutcome) -> DataFrame:
     """Rejected lines of committed batches, keyed for the quarantine."""
-    place = F.concat(F.lit("line-"), "source_file", F.lit(":"), F.col("line_no").cast("string"))
     rejected = load.lines.filter(F.col("committed") & (F.col("fate") == REJECTED)).select(
-        "arrival", F.coalesce("event_id", place).alias("event_id"), "reason", "landing_date")
-    return _with_text(load, rejected).select("event_id", "reason", "payload", "arrival", "landing_date")
+        "arrival", quarantine_key().alias("event_id"), "reason", "landing_date")
+    return with_text(load.landed, rejected).select("event_id", "reason", "payload", "arrival", "landing_date")
 
 
 def quarantine_view(rejects: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lines import customers, event, frames, landed, products
+from lines import REMOVE, customers, event, frames, landed, products
 from sequential_model import run_load
 from shoplake.plans import warehouse as wh
 from shoplake.plans.incremental import WRITE_STEPS, StopRequested, WarehouseLake
@@ -65,3 +65,30 @@ def test_reports_written(spark, scratch):
     assert [r["order_date"] for r in daily] == ["2026-01-01"]
     quality = spark.read.json(f"{scratch}/lake/reports/quality_report").first().asDict()
     assert all(quality.values())
+
+
+def test_repair_takes_in_what_the_load_left_out(spark, scratch):
+    rows = landed([
+        (0, [event(1), event(2, customer_id="C2"), event(3, product_id="P9"), event(4, customer_id="C2", order_id="O000000000001")]),
+        (1, [event(5), event(6, order_id="O000000000001"), event(7, customer_id="C2"), "not json", event(5), event(1), event(8, ingested_at=REMOVE)]),
+        (2, [event(9, order_id="O000000000005"), event(10, order_id="O000000000005")]),
+    ])
+    lines, cm, pm = frames(spark, rows, CUST + customers("C2", day=5), PROD)
+    lake = WarehouseLake(spark, f"{scratch}/lake")
+    lake.load(lines, cm, pm)
+    got = {r["arrival"]: tuple(r)[2:] for r in lake.repair(lines, cm, pm).collect()}
+    name, failed, conflict = lambda n: f"E{n:012d}", "failed batch", "order conflict"
+    assert got == {
+        2: (name(2), "quarantine", "inserted", None), 3: (name(3), "quarantine", "rejected", "unknown product"), 4: (name(4), "quarantine", "rejected", conflict),
+        5: (name(5), failed, "inserted", None), 6: (name(6), failed, "rejected", conflict), 7: (name(7), failed, "inserted", None),
+        8: (None, failed, "rejected", "malformed json"), 9: (name(5), failed, "duplicate", None), 10: (name(1), failed, "duplicate", None),
+        11: (name(8), failed, "rejected", "missing field: ingested_at"), 12: (name(9), failed, "rejected", conflict), 13: (name(10), failed, "rejected", conflict)}
+    fact, raw, quarantine = _tables(lake)
+    assert [r[1] for r in fact] == [name(n) for n in (1, 2, 5, 7)] and len({r[0] for r in fact}) == 4
+    assert [r[0] for r in raw] == [name(n) for n in (1, 2, 3, 4, 5, 6, 7, 9, 10)]
+    assert {r[0][-1]: r[1] for r in quarantine} == {"3": "unknown product", "4": conflict, "6": conflict, "8": "missing field: ingested_at", "9": conflict,
+                                                    "0": conflict} | {quarantine[-1][0][-1]: "malformed json"}
+    last = lake.run_history().orderBy("run_id").collect()[-1]
+    assert (last["received"], last["inserted"], last["duplicates"], last["rejected"]) == (12, 3, 2, 7)
+    again = lake.repair(lines, cm, pm)
+    assert again.filter("outcome = 'inserted'").count() == 0 and _tables(lake)[0] == fact and _tables(lake)[1] == raw
