@@ -113,6 +113,11 @@ RECONCILIATION_FAILED = "Gold reconciliation failed: {mart}"
 
 def gold_quality_checks(silver: DataFrame, gold: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
     """rows_conserved, duplicate_orders, missing_references, marts_reconciled in one row."""
+    return gold_check_details(silver, gold, marts).select("rows_conserved", "duplicate_orders", "missing_references", "marts_reconciled")
+
+
+def gold_check_details(silver: DataFrame, gold: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
+    """The checks, the names of marts that are off, and the fact's orders, revenue and profit, in one row."""
     g = gold.agg(
         F.count("*").alias("_rows"), F.count_distinct("order_id").alias("_ids"),
         F.count_if(F.col("region").isNull() | F.col("customer_segment").isNull()
@@ -124,13 +129,12 @@ def gold_quality_checks(silver: DataFrame, gold: DataFrame, marts: dict[str, Dat
         (F.col("_rows") == F.col("_silver_rows")).alias("rows_conserved"),
         (F.col("_rows") - F.col("_ids")).alias("duplicate_orders"),
         "missing_references",
-        (F.col("_bad_marts") == 0).alias("marts_reconciled")))
+        (F.size("_bad_names") == 0).alias("marts_reconciled"), F.col("_bad_names").alias("marts_off"),
+        F.col("_rows").alias("orders"), F.col("_revenue").cast(MONEY).alias("revenue"), F.col("_profit").cast(MONEY).alias("estimated_profit")))
 
 
 def exact_mismatches(marts: dict[str, DataFrame], g: DataFrame) -> DataFrame:
     totals = mart_totals(marts).crossJoin(g.select("_rows", "_revenue", "_profit"))
     ok = ((F.col("total_orders") == F.col("_rows")) & (F.col("total_revenue") == F.col("_revenue"))
           & (F.col("total_profit") == F.col("_profit")))
-    return totals.agg(F.count_if(~F.coalesce(ok, F.lit(False))).alias("_bad_marts"),
-                      F.array_sort(F.collect_list(F.when(~F.coalesce(ok, F.lit(False)), F.col("mart_name"))))
-                      .alias("_bad_names"))
+    return totals.agg(F.array_sort(F.collect_list(F.when(~F.coalesce(ok, F.lit(False)), F.col("mart_name")))).alias("_bad_names"))

@@ -19,16 +19,21 @@ from shoplake.operators.keyed import spread
 from shoplake.operators.silver import SILVER_COLUMNS, silver_split
 from shoplake.operators.silver import silver_counts as _silver_counts
 from shoplake.operators.silver import silver_lost_corrections as _lost
-from shoplake.session import cut_lineage, stored, work_folder
+from shoplake.session import stored, work_folder
 from shoplake.sources import lake
 from shoplake.sources import tables as T
 from shoplake.sources.events import MALFORMED_LINE, parse_events, strict_parse
+from shoplake.sources.published import PublishedTables
 
 GATE_SCHEMA = ("passed boolean, failed_check string, orders bigint, revenue decimal(18,2), "
                "estimated_profit decimal(18,2), marts_checked int")
 REFRESH_SCHEMA = ("outcome string, failed_step string, orders bigint, revenue decimal(18,2), "
                   "estimated_profit decimal(18,2), marts_checked int")
 
+VERSION_SCHEMA = ("refresh_date date, published boolean, failed_check string, live_version date, orders bigint, "
+                  "revenue decimal(18,2), estimated_profit decimal(18,2)")
+GOLD_BUILD = "gold build"
+
 
 def _parsed(spark: SparkSession, tables: str) -> DataFrame:
     """The parsed lines, stored once: filters on parsed fields would otherwise repeat the parse."""
@@ -95,11 +100,16 @@ def _marts(layers: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {k: v for k, v in layers.items() if k.startswith("mart_")}
 
 
+def _checked_layers(spark: SparkSession, tables: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Silver, and Gold with marts that read the stored fact."""
+    silver = stored(silver_clean_orders(spark, tables), "silver")
+    gold = stored(_gold_sales(silver, current_customers(T.customer_master(spark, tables)), current_products(T.product_master(spark, tables))), "gold")
+    return silver, {"gold_sales": gold, **build_gold_marts(gold)}
+
+
 def gold_quality_checks(spark: SparkSession, tables: str) -> DataFrame:
-    silver = cut_lineage(silver_clean_orders(spark, tables))
-    layers = build_gold(silver, current_customers(T.customer_master(spark, tables)),
-                        current_products(T.product_master(spark, tables)))
-    return quality.gold_quality_checks(silver, cut_lineage(layers["gold_sales"]), _marts(layers))
+    silver, layers = _checked_layers(spark, tables)
+    return quality.gold_quality_checks(silver, layers["gold_sales"], _marts(layers))
 
 
 def run_gate(silver: DataFrame, layers: dict[str, DataFrame]) -> dict:
@@ -107,14 +117,7 @@ def run_gate(silver: DataFrame, layers: dict[str, DataFrame]) -> dict:
 
     Only the one summary row of the checks reaches the driver.
     """
-    gold = layers["gold_sales"]
-    checks = quality.gold_quality_checks(silver, gold, _marts(layers))
-    checks = checks.crossJoin(quality.exact_mismatches(_marts(layers), gold.agg(
-        F.count("*").alias("_rows"), F.sum("revenue").alias("_revenue"),
-        F.sum("estimated_profit").alias("_profit"))).select("_bad_names"))
-    totals = gold.agg(F.count("*").alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue"),
-                      F.sum("estimated_profit").cast(MONEY).alias("estimated_profit"))
-    row = checks.crossJoin(totals).first()
+    row = quality.gold_check_details(silver, layers["gold_sales"], _marts(layers)).first()
     failed = None
     if not row["rows_conserved"]:
         failed = quality.ROW_COUNT_MISMATCH
@@ -124,7 +127,7 @@ def run_gate(silver: DataFrame, layers: dict[str, DataFrame]) -> dict:
         failed = quality.MISSING_REFERENCES.format(n=row["missing_references"])
     elif not row["marts_reconciled"]:
         order = ["mart_daily_sales", "mart_category_performance", "mart_customer_segments"]
-        first = min(row["_bad_names"], key=order.index)
+        first = min(row["marts_off"], key=order.index)
         failed = quality.RECONCILIATION_FAILED.format(mart=first)
     if failed:
         return {"passed": False, "failed_check": failed, "orders": None, "revenue": None,
@@ -134,12 +137,7 @@ def run_gate(silver: DataFrame, layers: dict[str, DataFrame]) -> dict:
 
 
 def gold_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
-    silver = cut_lineage(silver_clean_orders(spark, tables))
-    layers = build_gold(silver, current_customers(T.customer_master(spark, tables)),
-                        current_products(T.product_master(spark, tables)))
-    layers["gold_sales"] = cut_lineage(layers["gold_sales"])
-    layers.update({k: v for k, v in build_gold_marts(layers["gold_sales"]).items()})
-    return spark.createDataFrame([run_gate(silver, layers)], GATE_SCHEMA)
+    return spark.createDataFrame([run_gate(*_checked_layers(spark, tables))], GATE_SCHEMA)
 
 
 def build_gold_marts(gold: DataFrame) -> dict[str, DataFrame]:
@@ -148,18 +146,39 @@ def build_gold_marts(gold: DataFrame) -> dict[str, DataFrame]:
             "mart_customer_segments": marts.gold_customer_segments(gold)}
 
 
+def publish_gold(silver: DataFrame, customers: DataFrame, products: DataFrame, gold: PublishedTables, label: str = "") -> dict:
+    """Write the Gold fact and marts as a new version, check them, and switch readers to it if all is well.
+
+    Returns the gate's result; ``failed_check`` is 'gold build' if a date or a cost of
+    the fact does not convert.  Whatever fails, the version before stays live.
+    """
+    tables = {"gold_sales": _gold_sales(silver, customers, products)}
+    for name in ("mart_daily_sales", "mart_category_performance", "mart_customer_segments"):
+        tables[name] = lambda written, name=name: build_gold_marts(written["gold_sales"])[name]
+    try:
+        content, written = gold.write(tables)
+    except Exception as error:
+        if NOT_A_DATE not in str(error) and NOT_A_COST not in str(error):
+            raise
+        return {"passed": False, "failed_check": GOLD_BUILD, "orders": None, "revenue": None, "estimated_profit": None, "marts_checked": None}
+    gate = run_gate(silver, written)
+    if gate["passed"]:
+        gold.switch(content, label)
+    return gate
+
+
 def refresh(spark: SparkSession, lines: DataFrame, customer_master: DataFrame, product_master: DataFrame,
             root: str) -> dict:
     """Bronze to Silver to Gold, published under ``root`` only when the gate passes.
 
     Steps: strict read (a malformed line fails it and nothing is written);
-    Silver written, replacing earlier output; Gold fact and marts built and
-    checked; Gold written only after the gate passes.
+    Silver written, replacing earlier output; Gold fact and marts written as a
+    version of their own and checked; readers switched to it when the gate passes.
     """
     outcome = {"outcome": "failed", "orders": None, "revenue": None, "estimated_profit": None,
                "marts_checked": None}
     try:
-        parsed = cut_lineage(strict_parse(spread(lines, "arrival")))
+        parsed = stored(strict_parse(spread(lines, "arrival")), "bronze")
     except Exception as error:
         if MALFORMED_LINE not in str(error):
             raise
@@ -168,23 +187,40 @@ def refresh(spark: SparkSession, lines: DataFrame, customer_master: DataFrame, p
     silver = silver_split(parsed, customers, products).clean.select(*SILVER_COLUMNS)
     lake.write_layer(silver, f"{root}/silver/clean_orders")
     silver = lake.read_layer(spark, f"{root}/silver/clean_orders")
-    try:
-        gold = cut_lineage(_gold_sales(silver, customers, products))
-        layers = {"gold_sales": gold, **build_gold_marts(gold)}
-        layers = {k: cut_lineage(v) if k != "gold_sales" else v for k, v in layers.items()}
-    except Exception as error:
-        if NOT_A_DATE not in str(error) and NOT_A_COST not in str(error):
-            raise
-        return {**outcome, "failed_step": "gold build"}
-    gate = run_gate(silver, layers)
+    gate = publish_gold(silver, customers, products, PublishedTables(spark, f"{root}/gold"))
     if not gate["passed"]:
-        return {**outcome, "failed_step": "quality gate"}
-    for name, df in layers.items():
-        lake.write_layer(df, f"{root}/gold/{name}")
+        return {**outcome, "failed_step": GOLD_BUILD if gate["failed_check"] == GOLD_BUILD else "quality gate"}
     return {"outcome": "published", "failed_step": None, "orders": gate["orders"], "revenue": gate["revenue"],
             "estimated_profit": gate["estimated_profit"], "marts_checked": gate["marts_checked"]}
 
 
+def refresh_at_deliveries(parsed: DataFrame, customer_master: DataFrame, product_master: DataFrame, root: str) -> list[tuple]:
+    """Refresh Gold as of every delivery day and the last landing day; returns a VERSION_SCHEMA row for each.
+
+    Each refresh sees only what had arrived by its day.  The days are as few as deliveries.
+    """
+    spark = parsed.sparkSession
+    deliveries = customer_master.select("delivery_date").union(product_master.select("delivery_date"))
+    days = deliveries.union(parsed.select(F.max("landing_date"))).filter("delivery_date is not null").distinct()
+    gold, rows, live = PublishedTables(spark, f"{root}/gold"), [], (None,) * 4
+    for day in sorted(r[0] for r in days.collect()):
+        so_far = lambda master: master.filter(F.col("delivery_date") <= F.lit(day))
+        customers, products = current_customers(so_far(customer_master)), current_products(so_far(product_master))
+        silver = silver_split(parsed.filter(F.col("landing_date") <= F.lit(day)), customers, products).clean.select(*SILVER_COLUMNS)
+        lake.write_layer(silver, f"{root}/silver/{day}")
+        gate = publish_gold(lake.read_layer(spark, f"{root}/silver/{day}"), customers, products, gold, str(day))
+        if gate["passed"]:
+            live = (day, gate["orders"], gate["revenue"], gate["estimated_profit"])
+        rows.append((day, gate["passed"], gate["failed_check"], *live))
+    return rows
+
+
+def gold_versioned_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """The outcome of every refresh, and what readers of Gold saw after it."""
+    rows = refresh_at_deliveries(_parsed(spark, tables), T.customer_master(spark, tables), T.product_master(spark, tables), work_folder(spark, "gold-versions"))
+    return spark.createDataFrame(rows, VERSION_SCHEMA)
+
+
 def medallion_refresh(spark: SparkSession, tables: str) -> DataFrame:
     root = work_folder(spark, "medallion")
     result = refresh(spark, T.event_lines(spark, tables), T.customer_master(spark, tables),

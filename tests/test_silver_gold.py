@@ -1,16 +1,20 @@
 """Silver cleansing and the Gold layer on a made-up week of a small shop."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from lines import LINE_SCHEMA, REMOVE, customers, event, frames, landed, products
+from lines import DAY0, LINE_SCHEMA, REMOVE, customers, event, frames, landed, products
 from sequential_model import silver_model
 from shoplake.operators.dimensions import current_customers, current_products
 from shoplake.operators.silver import silver_counts, silver_split
 from shoplake.plans import medallion
 from shoplake.session import stored
+from shoplake.sources import lake
 from shoplake.sources.events import parse_events
+from shoplake.sources.published import PublishedTables
 
 SHOPPERS, GOODS = ["C100", "C200", "C300"], ["P70", "P71"]
 
@@ -93,3 +97,41 @@ def test_refresh_outcomes(spark, scratch, events, costs, outcome):
 def test_silver_plan_does_not_repeat_the_parse(spark, data_dir):
     plan = medallion.silver_clean_orders(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert "parse_json" not in plan and "variant" not in plan
+
+
+def test_readers_keep_the_last_good_version(spark, scratch, monkeypatch):
+    """Made-up deliveries: the second has a cost that does not convert, the third a good one."""
+    goods = [*products("P70", "P71"), *products("P70", day=3, cost="n/a"), *products("P70", day=5, cost="2.00")]
+    lines, cm, pm = frames(spark, landed([(0, [_sale(1, product_id="P70")]), (2, [_sale(2)]), (9, [_sale(3, product_id="P70")])]), customers(*SHOPPERS), goods)
+    rows = medallion.refresh_at_deliveries(stored(parse_events(lines), "parsed"), cm, pm, f"{scratch}/lake")
+    day = lambda n: DAY0 + dt.timedelta(days=n)
+    assert [r[:5] for r in rows] == [
+        (day(-1), False, "Gold reconciliation failed: mart_daily_sales", None, None), (day(3), False, "gold build", None, None),
+        (day(5), True, None, day(5), 2), (day(9), True, None, day(9), 3)]
+    gold = PublishedTables(spark, f"{scratch}/lake/gold")
+    assert gold.read("gold_sales").count() == 3 == gold.read("mart_daily_sales").agg({"total_orders": "sum"}).first()[0]
+
+    # A stop after any number of written tables leaves the live version whole.
+    silver = lake.read_layer(spark, f"{scratch}/lake/silver/{day(5)}")
+    for writes in range(4):
+        left, write = [writes], lake.write_layer
+
+        def stopping(df, path):
+            if not left[0]:
+                raise KeyboardInterrupt
+            left[0] -= 1
+            write(df, path)
+
+        monkeypatch.setattr(lake, "write_layer", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            medallion.publish_gold(silver, current_customers(cm), current_products(pm), gold)
+        monkeypatch.setattr(lake, "write_layer", write)
+        assert gold.read("gold_sales").count() == 3 and gold.live()["label"] == str(day(9))
+
+
+def test_gate_stops_on_lost_rows_and_marts_that_are_off(spark):
+    _, _, split, c, p = _split(spark, [_sale(1), _sale(2, product_id="P70")])
+    layers = medallion.build_gold(split.clean, c, p)
+    assert medallion.run_gate(split.clean, {**layers, "gold_sales": layers["gold_sales"].limit(1)})["failed_check"] == "Silver-to-Gold row count mismatch"
+    off = layers["mart_customer_segments"].withColumn("total_revenue", F.col("total_revenue") + 1)
+    assert medallion.run_gate(split.clean, {**layers, "mart_customer_segments": off})["failed_check"] == "Gold reconciliation failed: mart_customer_segments"
