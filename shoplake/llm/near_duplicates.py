@@ -7,7 +7,9 @@ Documents whose prefixes mostly agree are collapsed into a group around the
 document with the smallest id; group pairs that share too few prefix shingles
 for any of their members are dropped; the others, and the groups themselves, are
 expanded and their members' whole sets compared in blocks.  A block returns a
-spanning forest of its links, never all its pairs.
+spanning forest of its links, never all its pairs.  Within a group, members are first
+compared with the hub; only those that do not link to it meet all others, so a large
+group of near copies costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ BLOCK = 256  # documents of each of the two sides compared in one task at a time
 TOGETHER = 2_000_000  # shingles held while looking for common ones
 SPREAD = 256  # remainders by which the shingles of a set are counted
 BROADCAST_IDS = 2_000_000  # ids that may be broadcast: 16 MB
+ORDERED = 1_000_000  # common shingles whose order is broadcast: 16 MB
 
 
 def shingles(text: bytes, hashes: WordHashes) -> np.ndarray:
@@ -40,8 +44,8 @@ def common_shingles(docs: DataFrame, share: float = 1 / 20_000) -> tuple[np.ndar
     """Shingles in at least about ``share`` of the documents, sorted, and the magnitude of their counts.
 
     They only order the prefixes, and any order gives the same links, so those
-    seen fewer than four times by every task may be missing.  There are at most
-    1 / ``share`` times as many as a document has on average.
+    seen fewer than four times by every task may be missing, and only the most
+    common ``ORDERED`` are told apart.
     """
     def run(batches):
         hashes, held, documents, size = WordHashes(), [], 0, 0
@@ -62,7 +66,7 @@ def common_shingles(docs: DataFrame, share: float = 1 / 20_000) -> tuple[np.ndar
 
     counts = stage(map_texts(docs.select("text"), "shingle long, docs long", run).groupBy("shingle").agg(F.sum("docs").alias("docs")), "common-shingles")
     total = counts.where("shingle is null").agg(F.sum("docs")).first()[0] or 0
-    rows = counts.where(F.col("shingle").isNotNull() & (F.col("docs") >= max(4, share * total))).toPandas()
+    rows = counts.where(F.col("shingle").isNotNull() & (F.col("docs") >= max(4, share * total))).orderBy(F.desc("docs"), "shingle").limit(ORDERED).toPandas()
     values = rows["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(values)
     return values[order], np.log2(rows["docs"].to_numpy(np.float64)[order]).astype(np.uint64)
@@ -134,8 +138,9 @@ def may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_texts(joined.select("a", "b", "sizes", "spread_a", "spread_b"), "a long, b long", run)
 
 
-def _links(table: pa.Table) -> pa.Table:
-    """Star-shaped trees over the linked documents of one block."""
+def _links(key: tuple, table: pa.Table) -> pa.Table:
+    """Star-shaped trees over the linked documents of one block; the hub is the middle of its own."""
+    table = table.take(pc.sort_indices(pc.not_equal(table["doc_id"], key[0])))
     hashes, sets = WordHashes(), {}
     for doc, text in zip(table.column("doc_id").to_pylist(), table.column("text").cast(pa.large_binary()).to_pylist()):
         sets[doc] = shingles(text or b"", hashes)
@@ -179,19 +184,35 @@ def links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     pick = lambda x, y: F.when(F.col("docs_b") > F.col("docs_a"), F.col(x)).otherwise(F.col(y))
     pairs = (close.where(f"not ({single})").select(pick("b", "a").alias("hub"), pick("a", "b").alias("grp"))
              .unionAll(may_link(close.where(single).select("a", "b"), sets)))
-    # The larger group of a pair is expanded once, together with all its smaller partners.
-    sides = stage(pairs.unionAll(pairs.select("hub", "hub")).unionAll(sizes.where("docs > 1").select("grp", "grp")).distinct(), "group-pairs")
-
-    totals = sides.join(sizes, "grp").groupBy("hub").agg(F.ceil(F.sum("docs") / BLOCK).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
-    members = (sides.join(grouped.select("doc_id", "grp"), "grp").join(totals, "hub").select("hub", "doc_id", own.alias("own"), "parts")
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .select("hub", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    ids = stage(members.select("doc_id").distinct(), "compared")
-    if ids.count() <= BROADCAST_IDS:
-        docs = docs.join(F.broadcast(ids), "doc_id", "left_semi")
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
-    return members.join(texts, "doc_id").groupBy("hub", "i", "j").applyInArrow(_links, "a long, b long")
+    pairs = stage(pairs.distinct(), "group-pairs")
+
+    # Members and hub first; the hub comes into every block of its group.
+    many = sizes.where("docs > 1").select("grp", F.ceil(F.col("docs") / BLOCK).cast("int").alias("parts"))
+    block = lambda parts: F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    members = grouped.select("doc_id", "grp").join(many, "grp").withColumnRenamed("grp", "hub")
+    inside = (members.where("doc_id <> hub").select("hub", "doc_id", block("parts").alias("i"), F.lit(0).alias("j"))
+              .unionAll(members.where("doc_id = hub").select("hub", "doc_id", every("parts"), F.lit(0))))
+    near = stage(compared(docs, inside), "hub-links")
+
+    # Who does not link to the hub goes round all blocks of the group, and so do the groups that may link to it.
+    rest = members.where("doc_id <> hub").join(near.select(F.col("a").alias("doc_id"), F.col("b").alias("hub")), ["doc_id", "hub"], "left_anti")
+    guests = stage(rest.select("hub", "doc_id").unionAll(pairs.join(grouped.select("doc_id", "grp"), "grp").select("hub", "doc_id")), "guests")
+    tables = guests.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("tables")).join(
+        sizes.select(F.col("grp").alias("hub"), F.ceil(F.col("docs") / BLOCK).cast("int").alias("parts")), "hub")
+    residents = grouped.select("doc_id", F.col("grp").alias("hub")).join(tables, "hub")
+    meetings = (residents.select("hub", "doc_id", block("parts").alias("i"), every("tables").alias("j"))
+                .unionAll(guests.join(tables, "hub").select("hub", "doc_id", every("parts"), block("tables"))))
+    return near.unionAll(compared(docs, meetings.distinct()))
+
+
+def compared(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The links within each block (hub, i, j) of documents; only their texts are moved."""
+    blocks = stage(blocks, "blocks")
+    ids = blocks.select("doc_id").distinct()
+    few = ids.count() <= BROADCAST_IDS
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids) if few else ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return blocks.join(texts, "doc_id").groupBy("hub", "i", "j").applyInArrow(_links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -218,6 +239,9 @@ def document_components(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each component, all columns as they are."""
+    """The document with the smallest id of each component, all columns as they are.
+
+    Rows that repeat this id, or have none, all stay, and so do texts without words.
+    """
     others = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
