@@ -131,6 +131,17 @@ class LineIndex:
         """Choose ``shards`` so that each holds at most some hundred thousand keys."""
         return cls(spark.createDataFrame([], "key binary, docs long"), spark.createDataFrame([], FILTERS), shards, min_docs)
 
+    def save(self, folder: str) -> None:
+        """Keep the index in a new folder, to add and delete documents in a later session."""
+        self.counts.write.parquet(f"{folder}/counts")
+        self.filters.write.parquet(f"{folder}/filters")
+        self.counts.sparkSession.createDataFrame([(self.shards, self.min_docs)], "shards int, min_docs int").write.parquet(f"{folder}/settings")
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> LineIndex:
+        settings = spark.read.parquet(f"{folder}/settings").first()
+        return cls(spark.read.parquet(f"{folder}/counts"), spark.read.parquet(f"{folder}/filters"), settings["shards"], settings["min_docs"])
+
     def shard(self) -> Column:
         return F.pmod(F.xxhash64("key"), F.lit(self.shards))
 
@@ -181,16 +192,21 @@ def without_lines(texts: pd.Series, common: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_lines", "n_dropped", "kept"])
 
 
+def _cut(docs: DataFrame, index: LineIndex, keys: DataFrame) -> DataFrame:
+    """``row`` with all columns of a document, and ``lines`` with n_lines, n_dropped and the kept text."""
+    split = F.pandas_udf(without_lines, "n_lines long, n_dropped long, kept string")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(index.common(keys), F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
+    return joined.select("row", split("row.text", "common").alias("lines"))
+
+
 def remove_common_lines(docs: DataFrame, index: LineIndex, keys: DataFrame) -> DataFrame:
     """All columns of ``docs``, and ``lines`` with n_lines, n_dropped and the kept text.
 
     A null text is one empty line.  A document that loses every line keeps an
-    empty text.
+    empty text.  A column that is called ``lines`` already gives way.
     """
-    common = index.common(keys).withColumnRenamed("doc_id", "_doc")
-    split = F.pandas_udf(without_lines, "n_lines long, n_dropped long, kept string")
-    joined = docs.join(common, docs["doc_id"].eqNullSafe(common["_doc"]), "left")
-    return joined.withColumn("_lines", split("text", "common")).select(*[docs[c] for c in docs.columns], F.col("_lines").alias("lines"))
+    return _cut(docs, index, keys).select(*[F.col(f"row.`{c}`") for c in docs.columns if c != "lines"], "lines")
 
 
 def _index(docs: DataFrame, min_docs: int) -> tuple[LineIndex, DataFrame]:
@@ -207,8 +223,11 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
-    """The same documents and columns, with common lines removed from ``text``."""
-    cleaned = remove_common_lines(docs, *_index(docs, min_docs)).withColumn("text", F.col("lines.kept"))
+    """The same documents and columns, with common lines removed from ``text``, and n_chars to match.
+
+    Each row counts as a document, also if it repeats another.  Null texts become empty.
+    """
+    new = {"text": F.col("lines.kept")}
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+        new["n_chars"] = F.length("lines.kept").cast(docs.schema["n_chars"].dataType)
+    return _cut(docs, *_index(docs, min_docs)).select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

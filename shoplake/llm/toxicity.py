@@ -67,7 +67,7 @@ class Lexicon:
         return density / (density + self.half)
 
 
-def learn_lexicon(sample: DataFrame, max_terms: int = 5000) -> Lexicon:
+def learn_lexicon(sample: DataFrame) -> Lexicon:
     """Learn terms and weights from a bounded sample of (text, label 1 for toxic).
 
     A term counts once a document.  It enters the lexicon when its log
@@ -99,8 +99,7 @@ def learn_lexicon(sample: DataFrame, max_terms: int = 5000) -> Lexicon:
     rate = toxic / (toxic + clean)
     told = 2 * (a * F.log(a / ((a + b) * rate)) + F.when(b > 0, b * F.log(b / ((a + b) * (1 - rate)))).otherwise(0.0))
     rows = (sums.where(a / toxic > 5 * b / clean).withColumn("told", told)
-            .where(F.col("told") > 2 * math.log(5 * max(100, sums.count()))).orderBy(F.desc("told"), F.desc(F.length("term")), "term")
-            .limit(max_terms).collect())
+            .where(F.col("told") > 2 * math.log(5 * max(100, sums.count()))).orderBy(F.desc("told"), F.desc(F.length("term")), "term").collect())
     weights: dict[str, float] = {}
     begun = set()  # all beginnings of the terms taken
     for row in rows:

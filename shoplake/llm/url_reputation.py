@@ -16,13 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.text import stage
+
 # Second-level labels under which domains are registered, as in example.co.uk.
 SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
 MARKUP = r"(?is)<(script|style|nav|head|header|footer|aside)\b[^>]*>.*?</\1>|<!--.*?-->|<[^>]*>"
-# Words of spam addresses.  One clear word is enough; of the others, which honest addresses use too, it takes two.
-CLEAR_TERMS = ("casino", "casinos", "cialis", "escorts", "jackpot", "porn", "sex", "spam", "viagra", "warez", "xxx")
-VAGUE_TERMS = ("ads", "adult", "bet", "bets", "betting", "bonus", "cams", "cheap", "click", "crack", "credit", "dating", "deals", "farm",
-               "free", "keygen", "loan", "loans", "meds", "pharmacy", "pills", "poker", "slots", "track", "tracker", "win", "x")
 
 
 @dataclass(frozen=True)
@@ -64,13 +62,6 @@ def has_running_text(html: Column, least_words: int = 50) -> Column:
     return F.regexp_count(F.regexp_replace(html, MARKUP, " "), F.lit(r"\S+")) >= least_words
 
 
-def has_spam_terms(host: Column, path: Column) -> Column:
-    """Whether whole words of an address name it as spam; the query string does not count."""
-    words = F.split(F.lower(F.concat_ws("/", host, path)), "[^a-z0-9]+")
-    among = lambda terms: F.size(F.array_intersect(words, F.array(*map(F.lit, terms))))
-    return (among(CLEAR_TERMS) >= 1) | (among(VAGUE_TERMS) >= 2)
-
-
 def _shrunk(level: DataFrame, parents: DataFrame, key: str, parent: str) -> DataFrame:
     """Posterior pseudo-counts of each ``key`` under a beta prior around its parent's rate.
 
@@ -102,6 +93,7 @@ def reputations(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
     ending = lambda n: F.substring_index("host", ".", -n)
     hosts = (hosts.withColumn("suffix", F.when(second, ending(2)).otherwise(ending(1)))
              .withColumn("domain", F.when(second, ending(3)).otherwise(ending(2))).withColumn("all", F.lit(1)))
+    hosts = stage(hosts, "host-outcomes")  # all levels are added up from this
     total = lambda rows, *keys: rows.groupBy(*keys).agg(F.sum("pages").alias("pages"), F.sum("good").alias("good"))
     domains = total(hosts, "domain", "suffix", "all")
     suffixes = total(domains, "suffix", "all")
@@ -119,7 +111,8 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, least_good: float =
 
     A rule decides where one fits; else a host whose upper bound is under
     ``least_good`` times the rate of all pages is blocked.  Hosts without
-    outcomes are allowed.
+    outcomes are allowed.  Every row is judged, also if its page_id is null or
+    repeated; null urls have an empty host, and other columns are not read.
     """
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "good")
     judged = parsed.join(reputations(parsed.select("host", "good")), "host", "left")
@@ -130,7 +123,6 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, least_good: float =
 
 
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """A verdict for every page; a page's outcome is good if it has running text and no spam terms in its address."""
+    """A verdict for every page; a page's outcome is good if it has running text."""
     pages = spark.read.parquet(f"{tables.rstrip('/')}/pages.parquet")
-    spam = has_spam_terms(host_of(F.col("url")), path_of(F.col("url")))
-    return judge(pages.select("page_id", "url", (~spam & has_running_text(F.col("html"))).alias("good")))
+    return judge(pages.select("page_id", "url", has_running_text(F.col("html")).alias("good")))

@@ -94,15 +94,17 @@ def test_encoded_documents_decode_again(spark):
     assert {r["doc_id"]: r["text"] for r in pieces.decode(encoded, path).collect()} == {None: "no id"} | {i: (t or "").replace("▁", " ") for i, t in enumerate(texts)}
 
 
-def test_common_lines_leave_and_return(spark):
+def test_common_lines_leave_and_return(spark, scratch):
     texts = [None, ""] + [f"own {i}\n Shared LINE \n\nshared line" for i in range(3)]
     docs = _docs(spark, texts)
     keys = line_dedup.document_keys(docs)
     index = line_dedup.LineIndex.empty(spark, min_docs=3, shards=2).changed(keys, 1)
-    got = {r["doc_id"]: r["lines"] for r in line_dedup.remove_common_lines(docs.drop("lines"), index, keys).collect()}
+    got = {r["doc_id"]: r["lines"] for r in line_dedup.remove_common_lines(docs, index, keys).collect()}
     assert tuple(got[0]) == tuple(got[1]) == (1, 0, "")
     assert tuple(got[3]) == (4, 2, "own 1\n")
-    fewer = index.changed(keys.where("doc_id = 4"), -1)
+    folder = f"{scratch}/index"
+    index.save(folder)
+    fewer = line_dedup.LineIndex.open(spark, folder).changed(keys.where("doc_id = 4"), -1)
     assert fewer.common(keys).count() == 0
     assert fewer.changed(keys.where("doc_id = 4"), 1).common(keys).count() == 3
 
@@ -138,6 +140,14 @@ def test_fingerprints_meet_in_any_long_shared_run(spark):
     assert all(0 < x < 1 for x in likeness[:-1]) and likeness[-1] == 1
 
 
+def test_clashing_columns_stay(spark):
+    rows = [(i, f"own {i}\nshared", f"c{i}", [i], "k") for i in range(12)] + [(None, "shared", "n", [0], "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, common string, lines array<int>, row string")
+    got = line_dedup.drop_common_lines(docs)
+    assert got.columns == docs.columns
+    assert {tuple(map(str, r)) for r in got.collect()} == {(str(i), f"own {i}" if i is not None else "", *map(str, r)) for i, _, *r in rows}
+
+
 def test_line_rules_measures():
     got = line_rules.measures("a b é\n\na b é\n# a b é x".encode(), WordHashes())
     assert got[:5] == (11, 11, 1, 1, 9)
@@ -163,27 +173,16 @@ def test_url_rules_and_reputation(spark):
     assert {got[10 + i]["verdict"] for i in range(40)} == {"block"} and {got[100 + i]["verdict"] for i in range(90)} == {"allow"}
 
 
-def test_spam_terms_are_whole_words_of_the_address(spark):
-    urls = {"http://m.casino-win.example.com/en/1": True, "http://free-bets.example.com/": True, "http://a.example.org/XXX/1": True,
-            "http://essex.example.org/adults": False, "http://farm.example.org/farm?x=casino": False, "no address": False}
-    rows = spark.createDataFrame([(u,) for u in urls], "url string")
-    spam = url_reputation.has_spam_terms(url_reputation.host_of(F.col("url")), url_reputation.path_of(F.col("url")))
-    assert {r[0]: r[1] for r in rows.select("url", spam).collect()} == urls
-
-
 @pytest.mark.parametrize("largest", [60, 6000])
-def test_spam_hosts_are_blocked_beside_a_host_of_any_size(spark, tmp_path, largest):
-    hosts = {"big.example.net": largest, "m.casino-win.example.com": 30, "cheap-pills.example.org": 30} | {f"h{i}.example.com": 20 for i in range(20)}
-    urls = [f"http://{host}/en-gb/{i}" for host, n in hosts.items() for i in range(n)]
-    pages = spark.createDataFrame([(i, u, "<p>" + "word " * 60) for i, u in enumerate(urls)], "page_id long, url string, html string")
+def test_hosts_without_text_are_blocked_beside_a_host_of_any_size(spark, tmp_path, largest):
+    """Made-up pages: two hosts have menus and scripts alone."""
+    hosts = {"big.example.net": largest, "bare.example.com": 30, "empty.example.org": 30} | {f"h{i}.example.com": 20 for i in range(20)}
+    page = lambda host: "<nav>" + "menu " * 60 + "</nav>" + ("" if host[:4] in ("bare", "empt") else "<p>" + "word " * 60)
+    urls = [(f"http://{host}/en-gb/{i}", page(host)) for host, n in hosts.items() for i in range(n)]
+    pages = spark.createDataFrame([(i, *u) for i, u in enumerate(urls)] + [(None, None, None)], "page_id long, url string, html string")
     pages.write.parquet(f"{tmp_path}/pages.parquet")
     got = url_reputation.page_verdicts(spark, str(tmp_path)).where("rule is null and verdict = 'block'")
-    assert {r[0]: r[1] for r in got.groupBy("host").count().collect()} == {"m.casino-win.example.com": 30, "cheap-pills.example.org": 30}
-
-
-def test_a_spam_host_of_the_tables_is_blocked(spark, data_dir):
-    own = url_reputation.page_verdicts(spark, f"{data_dir}/sf0.01").where("rule is null")
-    assert {r[0] for r in own.where("verdict = 'block'").select("host").distinct().collect()} == {"www.cheap-pills.example.com"}
+    assert {r[0]: r[1] for r in got.groupBy("host").count().collect()} == {"bare.example.com": 30, "empty.example.org": 30}
 
 
 def test_lexicon_sees_through_disguises_and_excuses_phrases():
