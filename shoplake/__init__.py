@@ -9,6 +9,6 @@ Subpackages:
   sources    -- reading the landed tables and lines, writing lake layers and reports
   functions  -- column expressions: money, ratios, text casts, validation rules
   operators  -- DataFrame -> DataFrame building blocks (dedup, dimensions, marts, checks)
-  plans      -- end-to-end jobs (incremental warehouse load, medallion refresh, model build)
-  streaming  -- the incremental load driven by Structured Streaming
+  plans      -- end-to-end jobs (incremental warehouse load, also as a stream, medallion refresh, model build)
+  llm        -- operators that turn raw texts into training data
 """
