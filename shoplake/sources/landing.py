@@ -85,12 +85,24 @@ def deliveries(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return rows.select(*found, F.col("landing_date").alias("delivery_date"), (F.col("line_no") - 1).cast("int").alias("row_no"), "source_file")
 
 
-def _control(table: DataFrame, date: str, values: tuple[str, ...]) -> DataFrame:
-    size = lambda c: F.coalesce(F.length(c), F.lit(0))
-    return table.groupBy("source_file", F.col(date).alias("landing_date")).agg(
+def landed_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """source_file and landing_date of every file, also of those without a line."""
+    root = root.rstrip("/")
+    # A scan skips empty files, so the names come from the listing that Spark makes for it.
+    names = spark.read.text(f"{root}/{folder}", recursiveFileLookup=True).inputFiles()
+    found = spark.createDataFrame([(name,) for name in names], "path string")
+    name = F.substring_index("path", f"{urlparse(root).path}/", -1)
+    return found.select(name.alias("source_file"), F.regexp_extract("path", r"_date=(\d{4}-\d\d-\d\d)/", 1).try_cast("date").alias("landing_date"))
+
+
+def _control(files: DataFrame, table: DataFrame, values: tuple[str, ...]) -> DataFrame:
+    size = lambda c: F.coalesce(F.length(F.replace(c, F.lit("\n"), F.lit(""))), F.lit(0))
+    found = table.groupBy("source_file").agg(
         F.count("*").alias("records"),
         F.sum(sum((F.when(size(c) == 0, 1).otherwise(0) for c in values), F.lit(0))).alias("empty_values"),
         F.sum(sum((size(c) for c in values), F.lit(0))).alias("characters"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return files.join(found, "source_file", "left").select("source_file", "landing_date", *map(zero, ("records", "empty_values", "characters")))
 
 
 def import_landing(spark: SparkSession, root: str, bronze: str) -> DataFrame:
@@ -101,8 +113,8 @@ def import_landing(spark: SparkSession, root: str, bronze: str) -> DataFrame:
     ``customer_master`` and ``product_master``.
     """
     write_layer(landed_lines(spark, root, "landing/orders"), f"{bronze}/order_event_lines.parquet")
-    control = _control(read_layer(spark, f"{bronze}/order_event_lines.parquet"), "landing_date", ("line",))
+    control = _control(landed_files(spark, root, "landing/orders"), read_layer(spark, f"{bronze}/order_event_lines.parquet"), ("line",))
     for folder, (table, columns) in DELIVERIES.items():
         write_layer(deliveries(landed_lines(spark, root, f"landing/{folder}"), columns), f"{bronze}/{table}.parquet")
-        control = control.unionByName(_control(read_layer(spark, f"{bronze}/{table}.parquet"), "delivery_date", columns))
+        control = control.unionByName(_control(landed_files(spark, root, f"landing/{folder}"), read_layer(spark, f"{bronze}/{table}.parquet"), columns))
     return control

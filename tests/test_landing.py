@@ -49,3 +49,13 @@ def test_files_come_back_whole_when_read_in_pieces(spark, scratch):
     assert control["landing/orders/ingest_date=2026-01-01/shard-001.jsonl"] == (4, 2, 5)
     assert control["landing/customers/delivery_date=2026-01-01/customers.csv"] == (2, 1, 22)
     assert control["landing/products/delivery_date=2026-01-01/products.csv"] == (1, 0, 11)
+
+
+def test_files_without_records_are_reported(spark, scratch):
+    """Made-up files: an empty one, one with a header alone, and a value with a line break."""
+    _write(f"{scratch}/landing/orders/ingest_date=2026-01-01/shard-000.jsonl", "{}\n")
+    _write(f"{scratch}/landing/orders/ingest_date=2026-01-02/shard-000.jsonl", "")
+    _write(f"{scratch}/landing/products/delivery_date=2026-01-01/products.csv", "product_id,category,unit_cost\n")
+    _write(f"{scratch}/landing/customers/delivery_date=2026-01-01/customers.csv", 'customer_id,region,segment\nC1,"a\nb",SMB\n')
+    control = {(r["source_file"].split("/")[1], str(r["landing_date"])): tuple(r)[2:] for r in import_landing(spark, scratch, f"{scratch}/bronze").collect()}
+    assert control == {("orders", "2026-01-01"): (1, 0, 2), ("orders", "2026-01-02"): (0, 0, 0), ("products", "2026-01-01"): (0, 0, 0), ("customers", "2026-01-01"): (1, 0, 7)}
