@@ -73,13 +73,3 @@ def stored(df, purpose: str):
     path = work_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the copy.
-
-    Used where a plan is reused by several writes or grows inside a loop; the
-    copy survives the loss of an executor, unlike a cache.
-    """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
