@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.rules import reference_reason, warehouse_measure_reason
-from shoplake.operators import history, marts
+from shoplake.operators import affinity, forecast, history, marts
 from shoplake.operators.dimensions import current_customers as _current_customers
 from shoplake.operators.dimensions import current_products as _current_products
 from shoplake.operators.dimensions import first_delivery
@@ -168,6 +168,17 @@ def profit_at_order_cost(spark: SparkSession, tables: str) -> DataFrame:
     return history.profit_at_order_cost(_fact(spark, tables), T.product_master(spark, tables), stg_products(current_products(spark, tables)))
 
 
+def product_affinity(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten products most often bought by the same customers, for each product."""
+    return affinity.product_affinity(_fact(spark, tables))
+
+
+def demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly units of every current product, beside the forecast made three weeks before."""
+    sold = stored(forecast.weekly_units(_fact(spark, tables)), "weekly-units")
+    return forecast.demand_forecast(sold, current_products(spark, tables))
+
+
 def warehouse_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     report = _quality(_fact(spark, tables), current_customers(spark, tables), current_products(spark, tables))
     return export_quality(report, work_folder(spark, "quality-report-json"))
