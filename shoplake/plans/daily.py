@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import MONEY, net_amount
@@ -53,26 +53,35 @@ class DailySales:
         return rows.drop("batch_start")
 
 
-def corrections(load: wh.LoadOutcome, fact: DataFrame) -> DataFrame:
+def corrections(load: wh.LoadOutcome, fact: DataFrame, closings: Column | None = None) -> DataFrame:
     """The re-sent lines that correct an archived event, with the event's row of ``fact`` as ``old_`` columns.
 
     An event's correction is its last valid line after the archived one, also if its
     batch did not commit.  It does not apply when another event holds its order id,
     in the fact or by an earlier correction.
+
+    ``closings`` gives each line an array of later days.  Each such day, ``closing``, then
+    has its own corrections: those that the lines landed by then make.
     """
     kept = F.col("committed") & F.col("archived")
     # The few valid lines that are not archived themselves look for their event's archived line.
     late = load.lines.filter(F.col("acceptable") & ~kept)
+    closing, landed = [], []
+    if closings is not None:
+        late, closing, landed = late.withColumn("closing", F.explode(closings)), ["closing"], [F.col("landing_date").alias("_held_since")]
     archived = load.lines.filter(kept).select("event_id", F.col("arrival").alias("_archived"))
-    found = late.join(archived, "event_id").filter("arrival > _archived").select("arrival", *wh.FACT_COLUMNS)
-    found = latest_per_key(found, "event_id", ["arrival"])
-    first = found.groupBy("order_id").agg(F.min("arrival").alias("_first"))
-    holders = fact.select("order_id", F.col("event_id").alias("_holder"))
+    found = late.join(archived, "event_id").filter("arrival > _archived").select("arrival", *closing, *wh.FACT_COLUMNS)
+    found = latest_per_key(found, ["event_id", *closing], ["arrival"])
+    first = found.groupBy("order_id", *closing).agg(F.min("arrival").alias("_first"))
+    holders = fact.select("order_id", F.col("event_id").alias("_holder"), *landed)
     old = fact.select("event_id", F.struct(*wh.FACT_COLUMNS).alias("_old"))
-    free = (found.join(first, "order_id").filter("arrival = _first").join(holders, "order_id", "left")
-            .filter("_holder is null or _holder = event_id").join(old, "event_id", "left"))
+    unheld = F.col("_holder").isNull() | (F.col("_holder") == F.col("event_id"))
+    if closings is not None:
+        unheld = unheld | (F.col("_held_since") > F.col("closing"))
+    free = (found.join(first, ["order_id", *closing]).filter("arrival = _first").join(holders, "order_id", "left")
+            .filter(unheld).join(old, "event_id", "left"))
     changed = F.col("_old").isNull() | ~F.struct(*wh.FACT_COLUMNS).eqNullSafe(F.col("_old"))
-    return free.filter(changed).select("arrival", *wh.FACT_COLUMNS, *[F.col(f"_old.{c}").alias(f"old_{c}") for c in wh.FACT_COLUMNS])
+    return free.filter(changed).select("arrival", *closing, *wh.FACT_COLUMNS, *[F.col(f"_old.{c}").alias(f"old_{c}") for c in wh.FACT_COLUMNS])
 
 
 def apply_corrections(load: wh.LoadOutcome, fact: PartitionedTable) -> DataFrame:
@@ -90,7 +99,8 @@ def apply_corrections(load: wh.LoadOutcome, fact: PartitionedTable) -> DataFrame
                         (_net() - old_net).cast(MONEY).alias("net_change"))
 
 
-def _load(spark: SparkSession, tables: str) -> wh.LoadOutcome:
+def settled_load(spark: SparkSession, tables: str) -> wh.LoadOutcome:
+    """The load of all landed lines, with their fates stored."""
     load = wh.run_batches(T.event_lines(spark, tables), T.customer_master(spark, tables), T.product_master(spark, tables))
     load.lines = stored(load.lines, "fates")
     return load
@@ -98,12 +108,12 @@ def _load(spark: SparkSession, tables: str) -> wh.LoadOutcome:
 
 def incremental_daily_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """How each landed file changed the sales of the days it has orders for."""
-    return DailySales(spark, work_folder(spark, "daily-sales")).refresh(_load(spark, tables))
+    return DailySales(spark, work_folder(spark, "daily-sales")).refresh(settled_load(spark, tables))
 
 
 def warehouse_apply_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the corrected re-sends that the load skipped as duplicates, and report each changed order."""
-    load, daily = _load(spark, tables), DailySales(spark, work_folder(spark, "corrected-sales"))
+    load, daily = settled_load(spark, tables), DailySales(spark, work_folder(spark, "corrected-sales"))
     orders = stored(wh.fact_rows(load), "accepted-orders")
     daily.fact.replace(orders, orders.select("order_date"))
     return apply_corrections(load, daily.fact)

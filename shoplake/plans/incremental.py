@@ -9,29 +9,36 @@ per run of the job):
   dim_customer/, dim_product/   delivery rows upserted before the batches that see them
   daily_sales/   per-day partial sums of the net daily report, one set per run
   batches/       one row per processed batch; written last, it commits the run
+  merged/        whole versions of these tables, in few files, up to a run
 
 Readers only see runs that have ``batches`` rows, so a run that stops between
 writes leaves nothing visible; running again reuses the same run number and
 overwrites only that run's folders.  A run processes any number of landed
 files, each one batch, in arrival order, against the state of committed runs.
+
+``WarehouseLake.compact`` merges the files of all committed runs into a new version.
+Readers take the tables from the live version and add the runs after it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import rules
 from shoplake.operators import marts
 from shoplake.operators.dimensions import upsert_dimension
+from shoplake.operators.keyed import latest_per_key
 from shoplake.operators.quality import warehouse_quality_report
 from shoplake.plans import warehouse as wh
 from shoplake.plans.warehouse_queries import QualityCheckFailed, export_quality, run_summary
 from shoplake.session import stored, work_folder
 from shoplake.sources import lake
 from shoplake.sources import tables as T
+from shoplake.sources.published import PublishedTables
 
 FACT_SCHEMA = ("order_id string, event_id string, customer_id string, product_id string, order_date date, "
                "status string, revenue decimal(18,2), quantity int, landing_date date, arrival bigint, ingest int")
@@ -45,6 +52,11 @@ PRODUCT_SCHEMA = "product_id string, category string, unit_cost string, delivery
 DAILY_SCHEMA = ("order_date date, orders bigint, net decimal(28,2), completed_revenue decimal(28,2), "
                 "completed bigint, returns bigint, ingest int")
 
+# Every table with the column its merged files are sorted by.
+TABLES = {"fact_orders": (FACT_SCHEMA, "order_id"), "raw_events": (ARCHIVE_SCHEMA, "event_id"), "quarantine": (QUARANTINE_SCHEMA, "event_id"),
+          "batches": (BATCH_SCHEMA, "batch_start"), "dim_customer": (CUSTOMER_SCHEMA, "customer_id"), "dim_product": (PRODUCT_SCHEMA, "product_id"),
+          "daily_sales": (DAILY_SCHEMA, "order_date")}
+
 # Points between writes at which a run can be stopped, in write order.
 WRITE_STEPS = ("dimensions", "raw_events", "fact_orders", "quarantine", "daily_sales")
 
@@ -52,13 +64,18 @@ WRITE_STEPS = ("dimensions", "raw_events", "fact_orders", "quarantine", "daily_s
 QUARANTINED, FAILED_BATCH, ORDER_CONFLICT = "quarantine", "failed batch", "order conflict"
 
 
+def _shard(key: Column, shards: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
+
+
 class StopRequested(RuntimeError):
     """Raised when a run is asked to stop after a given write."""
 
 
 @dataclass
 class Committed:
-    ingests: list
+    ingests: list       # those after the live merged version
+    last_ingest: int
     last_run_id: int
     fact_rows: int
     last_landing: object
@@ -70,6 +87,7 @@ class WarehouseLake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.merged = PublishedTables(spark, f"{self.root}/merged")
 
     # ------------------------------------------------------------ reading
 
@@ -79,20 +97,49 @@ class WarehouseLake:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(path)
 
-    def _table(self, name: str, schema: str, ingests: list | None = None) -> DataFrame:
+    def _merged_up_to(self) -> tuple[int, int]:
+        """The last run in the live merged version, and how many shards its id lists have."""
+        live = self.merged.live()
+        return tuple(map(int, live["label"].split())) if live else (0, 0)
+
+    def _recent(self, name: str, schema: str, ingests: list | None, after: int) -> DataFrame:
         if not self._exists(name):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        df = self.spark.read.schema(schema).parquet(f"{self.root}/{name}").filter(F.col("ingest") > after)
         if ingests is not None:
             df = df.filter(F.col("ingest").isin(ingests) if ingests else F.lit(False))
         return df
 
+    def _table(self, name: str, schema: str, ingests: list | None = None) -> DataFrame:
+        """The merged rows and those of later runs, all or the given ones."""
+        after, _ = self._merged_up_to()
+        df = self._recent(name, schema, ingests, after)
+        return df.unionByName(self.merged.read(name)) if after else df
+
     def committed(self) -> Committed:
         """Runs with batch rows, and the counters they leave; one small aggregate."""
+        after, _ = self._merged_up_to()
         b = self._table("batches", BATCH_SCHEMA)
-        row = b.agg(F.sort_array(F.collect_set("ingest")).alias("ingests"), F.max("run_id").alias("run"),
-                    F.max("fact_orders").alias("facts"), F.max("landing_date").alias("day")).first()
-        return Committed(list(row["ingests"] or []), row["run"] or 0, row["facts"] or 0, row["day"])
+        row = b.agg(F.sort_array(F.collect_set(F.when(F.col("ingest") > after, F.col("ingest")))).alias("ingests"), F.max("ingest").alias("last"),
+                    F.max("run_id").alias("run"), F.max("fact_orders").alias("facts"), F.max("landing_date").alias("day")).first()
+        return Committed(list(row["ingests"] or []), row["last"] or 0, row["run"] or 0, row["facts"] or 0, row["day"])
+
+    def known_ids(self, name: str, ingests: list) -> Callable[[DataFrame], DataFrame]:
+        """A function that gives the ids of a table which may equal one of some wanted ids.
+
+        Of the merged history only the shards of the wanted ids are read.
+        """
+        schema, key = TABLES[name]
+        after, shards = self._merged_up_to()
+
+        def find(wanted: DataFrame) -> DataFrame:
+            recent = self._recent(name, schema, ingests, after).select(key)
+            if not after:
+                return recent
+            here = [row[0] for row in wanted.select(_shard(F.col(key), shards)).distinct().collect()]  # at most one row for each shard
+            return recent.unionByName(self.merged.read(f"{name}_ids").filter(F.col("shard").isin(here)).select(key))
+
+        return find
 
     def batches(self) -> DataFrame:
         done = self.committed()
@@ -140,11 +187,11 @@ class WarehouseLake:
         Returns this run's batch rows, read back from the written table.
         """
         done = self.committed()
-        ingest = (max(done.ingests) + 1) if done.ingests else 1
-        if resume and done.ingests:
+        ingest = done.last_ingest + 1
+        if resume and done.last_ingest:
             seen = self._table("batches", BATCH_SCHEMA, done.ingests).select("source_file")
             lines = lines.join(seen, "source_file", "left_anti")
-        prior = wh.PriorState(self.raw_events().select("event_id"), self.fact_orders().select("order_id"),
+        prior = wh.PriorState(self.known_ids("raw_events", done.ingests), self.known_ids("fact_orders", done.ingests),
                               done.fact_rows, done.last_run_id)
         outcome = wh.run_batches(lines, customer_master, product_master, prior)
         batches = stored(outcome.batches, "batches")
@@ -165,7 +212,7 @@ class WarehouseLake:
             if stop_after == step:
                 raise StopRequested(step)
         self._write(batches.withColumn("processed_at", F.current_timestamp()), "batches", ingest)
-        return self._table("batches", BATCH_SCHEMA, [ingest]).orderBy("batch_start").select(*wh.BATCH_COLUMNS)
+        return self._recent("batches", BATCH_SCHEMA, [ingest], 0).orderBy("batch_start").select(*wh.BATCH_COLUMNS)
 
     def _write_dimensions(self, customer_master: DataFrame, product_master: DataFrame, since, day, ingest):
         """Append the delivery rows that became visible since the last committed run."""
@@ -208,7 +255,7 @@ class WarehouseLake:
                        .withColumn("outcome", F.when(F.col("dup"), "duplicate").when(F.col("reason").isNull(), "inserted").otherwise("rejected"))
                        .withColumn("keeps", new & ~F.col("dup")), "tried-again")
 
-        ingest, inserted = max(done.ingests, default=0) + 1, tried.filter("outcome = 'inserted'")
+        ingest, inserted = done.last_ingest + 1, tried.filter("outcome = 'inserted'")
         fact = inserted.select(*wh.FACT_COLUMNS, "landing_date", "arrival")
         # An inserted event is archived and never rejected again, so its mark outlasts every reject.
         taken_out = inserted.select("event_id", F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("payload"),
@@ -229,6 +276,45 @@ class WarehouseLake:
             F.lit(last_day).cast("date").alias("landing_date"), F.current_timestamp().alias("processed_at")), "batches", ingest)
         return tried.select("arrival", "source_file", "event_id", "origin", "outcome", "reason")
 
+    def _files(self, name: str, ingests: list) -> tuple[int, int]:
+        """How many data files readers use for a table, and their bytes."""
+        folders = [f"{self.root}/{name}/ingest={i}" for i in ingests]
+        if live := self.merged.live():
+            folders.append(f"{self.merged.root}/versions/{live['content']}/{name}")
+        if not folders:
+            return 0, 0
+        found = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folders)  # lengths alone open no file
+        row = found.agg(F.count("*").alias("n"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")).first()
+        return row["n"], row["bytes"]
+
+    def compact(self, file_bytes: int = 256 << 20, ids_per_shard: int = 5_000_000) -> DataFrame:
+        """Merge the files of all committed runs; returns table_name, rows, files_before and files_after.
+
+        Files get about ``file_bytes`` each, however many runs there were.  Readers and
+        loads go on with the old files until the new version is complete, and the old
+        ones stay.  Known event and order ids are also listed by shards of a hash, so
+        that a later load reads those of its own ids only.  Without a new run nothing is written.
+        """
+        done = self.committed()
+        before = {name: self._files(name, done.ingests) for name in TABLES}
+        if done.ingests:
+            merged = {}
+            for name, (schema, key) in TABLES.items():
+                rows, (files, size) = self._table(name, schema, done.ingests), before[name]
+                if name == "quarantine":  # readers see the last row of a key
+                    rows = latest_per_key(rows, key, ["arrival"]).select(*rows.columns)
+                merged[name] = rows.repartitionByRange(max(1, min(files, -(-size // file_bytes))), key).sortWithinPartitions(key)
+            shards = max(1, -(-self.raw_events().count() // ids_per_shard))
+            ids = lambda name, key: lambda written: written[name].select(key, _shard(F.col(key), shards).alias("shard")).repartition("shard")
+            merged |= {f"{name}_ids": ids(name, TABLES[name][1]) for name in ("raw_events", "fact_orders")}
+            content, _ = self.merged.write(merged, {"raw_events_ids": "shard", "fact_orders_ids": "shard"})
+            self.merged.switch(content, f"{done.last_ingest} {shards}")
+        seen = {"fact_orders": ("fact_orders", self.fact_orders()), "raw_events": ("raw_events", self.raw_events()),
+                "rejected_events": ("quarantine", self.quarantine()), "pipeline_runs": ("batches", self.run_history())}
+        left = self.committed().ingests
+        report = [(shown, rows.count(), before[name][0], self._files(name, left)[0]) for shown, (name, rows) in seen.items()]
+        return self.spark.createDataFrame(report, "table_name string, rows bigint, files_before bigint, files_after bigint")
+
     # ------------------------------------------------------------ reports
 
     def export_reports(self, folder: str | None = None) -> None:
@@ -297,3 +383,10 @@ def warehouse_repair(spark: SparkSession, tables: str) -> DataFrame:
     lake_ = WarehouseLake(spark, work_folder(spark, "warehouse-repair"))
     lake_.load(*_inputs(spark, tables))
     return lake_.repair(*_inputs(spark, tables))
+
+
+def warehouse_compact(spark: SparkSession, tables: str) -> DataFrame:
+    """Load everything, then merge the files of each table."""
+    lake_ = WarehouseLake(spark, work_folder(spark, "warehouse-compact"))
+    lake_.load(*_inputs(spark, tables))
+    return lake_.compact()

@@ -30,6 +30,7 @@ only where it is kept, in the archive and the quarantine.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,9 +56,12 @@ BATCH_COLUMNS = ("source_file", "committed", "received", "inserted", "duplicates
 
 @dataclass
 class PriorState:
-    """What earlier committed runs left: archived event ids, fact order ids and counters."""
-    archived_ids: DataFrame | None = None      # column event_id
-    fact_order_ids: DataFrame | None = None    # column order_id
+    """What earlier committed runs left: archived event ids, fact order ids and counters.
+
+    Ids are a table, or a function that finds those worth reading for the ids of a load.
+    """
+    archived_ids: DataFrame | Callable[[DataFrame], DataFrame] | None = None      # column event_id
+    fact_order_ids: DataFrame | Callable[[DataFrame], DataFrame] | None = None    # column order_id
     fact_rows: int = 0
     last_run_id: int = 0
 
@@ -104,11 +108,13 @@ _SHARED_COLUMNS = ("arrival", "source_file", "batch_start", "event_id", "order_i
 
 def _shared_lines(classified: DataFrame, prior: PriorState) -> DataFrame:
     """The lines whose event id or accepted order id another line or an earlier load has too."""
-    def marks(key: str, wanted: str, before: DataFrame | None, name: str) -> DataFrame:
+    def marks(key: str, wanted: str, before: DataFrame | Callable[[DataFrame], DataFrame] | None, name: str) -> DataFrame:
         """Keys that occur again, and whether an earlier load has them."""
         here = classified.filter(wanted).groupBy(key).agg(F.count("*").alias("_n"))
         if before is None:
             return here.filter("_n > 1").select(key, F.lit(True).alias(f"_{key}"), F.lit(False).alias(name))
+        if callable(before):
+            before = before(here.select(key))
         # The ids of this load pick theirs from the history, which is read once and not regrouped.
         seen = before.select(key).join(here.select(key), key, "left_semi").distinct().withColumn(name, F.lit(True))
         return (here.join(seen, key, "left").filter(f"_n > 1 or {name}")

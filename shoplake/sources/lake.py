@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_layer(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+def write_layer(df: DataFrame, path: str, by: str | None = None) -> None:
+    """Write a layer, with one folder for each value of ``by`` if it is given."""
+    df.write.mode("overwrite").option("compression", "snappy").parquet(path, partitionBy=by)
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:

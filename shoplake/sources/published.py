@@ -31,15 +31,16 @@ class PublishedTables:
     def read(self, name: str) -> DataFrame:
         return lake.read_layer(self.spark, f"{self.root}/versions/{self.live()['content']}/{name}")
 
-    def write(self, tables: dict[str, DataFrame]) -> tuple[str, dict[str, DataFrame]]:
+    def write(self, tables: dict[str, DataFrame], by: dict[str, str] | None = None) -> tuple[str, dict[str, DataFrame]]:
         """Write a version that is not live yet; returns its folder's name and its tables as written.
 
         Tables are written in order; a function among them makes its table from those before.
+        ``by`` names the column that a table is partitioned by, where it is.
         """
         content, written = uuid.uuid4().hex, {}
         for name, table in tables.items():
             path = f"{self.root}/versions/{content}/{name}"
-            lake.write_layer(table(written) if callable(table) else table, path)
+            lake.write_layer(table(written) if callable(table) else table, path, (by or {}).get(name))
             written[name] = lake.read_layer(self.spark, path)
         return content, written
 

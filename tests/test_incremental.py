@@ -92,3 +92,35 @@ def test_repair_takes_in_what_the_load_left_out(spark, scratch):
     assert (last["received"], last["inserted"], last["duplicates"], last["rejected"]) == (12, 3, 2, 7)
     again = lake.repair(lines, cm, pm)
     assert again.filter("outcome = 'inserted'").count() == 0 and _tables(lake)[0] == fact and _tables(lake)[1] == raw
+
+
+def test_compaction_changes_files_alone(spark, scratch, monkeypatch):
+    lines, cm, pm = frames(spark, ROWS, CUST, PROD)
+    plain, lake = WarehouseLake(spark, f"{scratch}/plain"), WarehouseLake(spark, f"{scratch}/lake")
+    batches = lambda rows: sorted(tuple(r) for r in rows.select(*wh.BATCH_COLUMNS).collect())
+    for last in (3, 5):
+        for one in (plain, lake):
+            one.load(lines.filter(f"arrival <= {last}"), cm, pm, resume=True)
+    before = _tables(lake)
+
+    def stop(*_):
+        raise StopRequested
+
+    with monkeypatch.context() as stopped, pytest.raises(StopRequested):
+        stopped.setattr(lake.merged, "switch", stop)
+        lake.compact()
+    assert _tables(lake) == before
+    report = {r[0]: tuple(r)[1:] for r in lake.compact(ids_per_shard=1).collect()}
+    assert {name: r[0] for name, r in report.items()} == {
+        "fact_orders": len(before[0]), "raw_events": len(before[1]), "rejected_events": len(before[2]), "pipeline_runs": lake.run_history().count()}
+    assert all(after == 1 <= files for _, files, after in report.values()) and report["fact_orders"][1] > 1
+    assert _tables(lake) == before and batches(lake.batches()) == batches(plain.batches())
+
+    one_id = spark.createDataFrame([("E000000000001",)], "event_id string")
+    history = lake.known_ids("raw_events", [])(one_id)
+    assert one_id.first() in history.collect() and history.count() < len(before[1])
+    # New files and all earlier ones again: the merged history is known.
+    assert batches(lake.load(lines, cm, pm)) == batches(plain.load(lines, cm, pm))
+    assert _tables(lake) == _tables(plain)
+    assert {r["files_after"] for r in lake.compact().collect()} == {1} and _tables(lake) == _tables(plain)
+    assert lake.compact().filter("files_before <> files_after").isEmpty()
