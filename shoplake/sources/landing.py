@@ -60,7 +60,9 @@ def _records(lines: DataFrame) -> DataFrame:
     known = F.last(F.when(outside == inside, F.struct(outside.alias("open"), F.col("flips"))), ignorenulls=True).over(file)
     state = lines.withColumn("flips", flips).withColumn("known", known).withColumn("open", F.coalesce(
         F.col("known.open").cast("int") + F.col("flips") - F.col("known.flips"), F.col("flips")) % 2 != 0)
-    closed = F.min(F.when(~F.col("open"), F.col("line_no"))).over(file.rowsBetween(0, Window.unboundedFollowing))
+    # Read from the end, the next closed line is the last one seen: each line costs the same in a file of any length.
+    from_end = Window.partitionBy("source_file").orderBy(F.desc("line_no"))
+    closed = F.min(F.when(~F.col("open"), F.col("line_no"))).over(from_end)
     return (state.withColumn("last", F.coalesce(closed, "line_no")).groupBy("source_file", "landing_date", "last")
             .agg(F.min("line_no").alias("line_no"), F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
             .select("source_file", "landing_date", "line_no", F.array_join("parts.line", "\n").alias("line")))

@@ -2,7 +2,7 @@
 
 import os
 
-from shoplake.sources.landing import import_landing
+from shoplake.sources.landing import _records, import_landing
 
 
 def _write(path, text):
@@ -59,3 +59,9 @@ def test_files_without_records_are_reported(spark, scratch):
     _write(f"{scratch}/landing/customers/delivery_date=2026-01-01/customers.csv", 'customer_id,region,segment\nC1,"a\nb",SMB\n')
     control = {(r["source_file"].split("/")[1], str(r["landing_date"])): tuple(r)[2:] for r in import_landing(spark, scratch, f"{scratch}/bronze").collect()}
     assert control == {("orders", "2026-01-01"): (1, 0, 2), ("orders", "2026-01-02"): (0, 0, 0), ("products", "2026-01-01"): (0, 0, 0), ("customers", "2026-01-01"): (1, 0, 7)}
+
+
+def test_a_long_file_is_not_compared_line_with_line(spark):
+    """A window up to the file's end would read, for each line, all that follow it."""
+    lines = spark.createDataFrame([("a.csv", None, 1, "k")], "source_file string, landing_date date, line_no bigint, line string")
+    assert "unboundedfollowing" not in _records(lines)._jdf.queryExecution().optimizedPlan().toString().lower()
