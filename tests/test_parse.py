@@ -68,3 +68,18 @@ def test_measures_are_exact_however_long(spark):
     assert [(r["whole_quantity"], str(r["v_revenue"])) for r in got] == list(cases.values())
     passes = spark.createDataFrame([(n,) for n in cases], "text string").select(plain_decimal(F.col("text"))).collect()
     assert [None if r[0] is None else str(r[0]) for r in passes] == [None if "e" in n else text for n, (_, text) in cases.items()]
+
+
+def _parses(df):
+    return sum(df._jdf.queryExecution().optimizedPlan().toString().count(mark) for mark in ("parseJson", "ArrowEvalPython"))
+
+
+def test_lines_are_parsed_once_whatever_is_filtered(spark):
+    lines = spark.createDataFrame(landed([(0, [event(1), event(2, event_id=7)])]), LINE_SCHEMA)
+    some = parse_events(lines).filter("parsed and t_event_id = 'string'").filter("v_revenue > 1").select("event_id", "v_quantity")
+    assert _parses(some) == 1 and [tuple(r) for r in some.collect()] == [("E000000000001", 1)]
+
+
+def test_half_a_surrogate_pair_is_replaced(spark):
+    lines = spark.createDataFrame(landed([(0, [r'{"event_id": "E\ud83d", "order_id": "😀"}'])]), LINE_SCHEMA)
+    assert tuple(parse_events(lines).select("event_id", "order_id").first()) == ("E?", "\U0001f600")

@@ -96,7 +96,7 @@ def test_refresh_outcomes(spark, scratch, events, costs, outcome):
 
 def test_silver_plan_does_not_repeat_the_parse(spark, data_dir):
     plan = medallion.silver_clean_orders(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
-    assert "parse_json" not in plan and "variant" not in plan
+    assert "parse_json" not in plan and "variant" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_readers_keep_the_last_good_version(spark, scratch, monkeypatch):
