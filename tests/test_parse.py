@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lines import LINE_SCHEMA, event, landed
 from sequential_model import parse_line
 from shoplake.functions.text import plain_decimal
+from shoplake.plans.warehouse_queries import event_duplicates
 from shoplake.sources.events import event_scan_strict, event_scan_tolerant, parse_events
 
 # Made-up lines: clean, corrupted, blank, non-objects and odd members.
@@ -83,3 +84,10 @@ def test_lines_are_parsed_once_whatever_is_filtered(spark):
 def test_half_a_surrogate_pair_is_replaced(spark):
     lines = spark.createDataFrame(landed([(0, [r'{"event_id": "E\ud83d", "order_id": "😀"}'])]), LINE_SCHEMA)
     assert tuple(parse_events(lines).select("event_id", "order_id").first()) == ("E?", "\U0001f600")
+
+
+def test_duplicates_parse_no_line_twice(spark, scratch):
+    spark.createDataFrame(landed([(0, [event(1), event(2), event(1)])]), LINE_SCHEMA).write.parquet(f"{scratch}/order_event_lines.parquet")
+    marked = event_duplicates(spark, scratch)
+    assert _parses(marked) == 0  # the ids are stored before they are grouped and joined
+    assert [r["is_duplicate"] for r in marked.orderBy("arrival").collect()] == [False, False, True]
