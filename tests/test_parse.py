@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lines import LINE_SCHEMA, event, landed
 from sequential_model import parse_line
 from shoplake.functions.text import plain_decimal
-from shoplake.plans.warehouse_queries import event_duplicates
+from shoplake.plans.warehouse_queries import event_corrections_dropped, event_duplicates
 from shoplake.sources.events import event_scan_strict, event_scan_tolerant, parse_events
 
 # Made-up lines: clean, corrupted, blank, non-objects and odd members.
@@ -91,3 +91,11 @@ def test_duplicates_parse_no_line_twice(spark, scratch):
     marked = event_duplicates(spark, scratch)
     assert _parses(marked) == 0  # the ids are stored before they are grouped and joined
     assert [r["is_duplicate"] for r in marked.orderBy("arrival").collect()] == [False, False, True]
+
+
+def test_corrections_parse_a_pair_once(spark, scratch):
+    rows = landed([(0, [event(1), event(2), event(1, revenue=7, channel="web"), event(2)])])
+    spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(f"{scratch}/order_event_lines.parquet")
+    found = event_corrections_dropped(spark, scratch)
+    assert _parses(found) == 2  # one for each line of the pair
+    assert [tuple(r) for r in found.collect()] == [(3, "E000000000001", 1, ["channel", "revenue"])]
