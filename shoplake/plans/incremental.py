@@ -10,10 +10,12 @@ per run of the job):
   daily_sales/   per-day partial sums of the net daily report, one set per run
   batches/       one row per processed batch; written last, it commits the run
   merged/        whole versions of these tables, in few files, up to a run
+  settled/       the fates of all lines of a run that can be resumed
 
 Readers only see runs that have ``batches`` rows, so a run that stops between
 writes leaves nothing visible; running again reuses the same run number and
-overwrites only that run's folders.  A run processes any number of landed
+overwrites only that run's folders.  Resumed with the same input, a run keeps the
+fates and the tables that it has written whole, and goes on with the rest.  A run processes any number of landed
 files, each one batch, in arrival order, against the state of committed runs.
 
 ``WarehouseLake.compact`` merges the files of all committed runs into a new version.
@@ -22,6 +24,7 @@ Readers take the tables from the live version and add the runs after it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -178,12 +181,39 @@ class WarehouseLake:
     def _write(self, df: DataFrame, name: str, ingest: int) -> None:
         lake.write_layer(df, f"{self.root}/{name}/ingest={ingest}")
 
+    def _settle(self, lines: DataFrame, customer_master: DataFrame, product_master: DataFrame, prior: wh.PriorState,
+                ingest: int, resume: bool) -> tuple[wh.LoadOutcome, str | None]:
+        """The outcome of a run with its fates stored, and the name of its input if the run can be resumed.
+
+        The name is a digest of all rows, so fates of another input are never taken up.
+        """
+        if not resume:
+            outcome = wh.run_batches(lines, customer_master, product_master, prior)
+            outcome.lines, name = stored(outcome.lines, "fates"), None
+        else:
+            digest = lambda df: df.select(F.xxhash64(*df.columns).alias("a"), F.hash(*df.columns).alias("b")).agg(
+                F.concat_ws("-", F.count("*"), F.sum(F.col("a").cast("decimal(38,0)")), F.sum(F.col("b").cast("bigint"))).alias("digest"))
+            parts = [digest(df).first()[0] for df in (lines, customer_master, product_master)]
+            name = hashlib.sha256(" ".join(parts).encode()).hexdigest()
+            place = f"settled/ingest={ingest}/{name}"
+            if not self._exists(f"{place}/_SUCCESS"):
+                lake.write_layer(wh.run_batches(lines, customer_master, product_master, prior).lines, f"{self.root}/{place}")
+            outcome = wh.LoadOutcome(lines, lake.read_layer(self.spark, f"{self.root}/{place}"), None)
+        outcome.batches = wh.batch_rows(outcome.lines, prior)
+        return outcome, name
+
+    def _mark_whole(self, mark: str) -> None:
+        """Leave an empty file beside a table's files; readers pass over its name, and writing the table again removes it."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{mark}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
+
     def load(self, lines: DataFrame, customer_master: DataFrame, product_master: DataFrame,
              resume: bool = False, stop_after: str | None = None) -> DataFrame:
         """Run every batch in ``lines`` against the committed state and commit the run.
 
         With ``resume`` the files that already have a batch row are skipped, so
-        a restarted stream or job neither counts a file twice nor skips one.
+        a restarted stream or job neither counts a file twice nor skips one, and a
+        stopped run over the same input goes on after its last whole table.
         Returns this run's batch rows, read back from the written table.
         """
         done = self.committed()
@@ -193,7 +223,7 @@ class WarehouseLake:
             lines = lines.join(seen, "source_file", "left_anti")
         prior = wh.PriorState(self.known_ids("raw_events", done.ingests), self.known_ids("fact_orders", done.ingests),
                               done.fact_rows, done.last_run_id)
-        outcome = wh.run_batches(lines, customer_master, product_master, prior)
+        outcome, name = self._settle(lines, customer_master, product_master, prior, ingest, resume)
         batches = stored(outcome.batches, "batches")
         day = batches.agg(F.max("landing_date")).first()[0]
         if day is None:
@@ -208,7 +238,11 @@ class WarehouseLake:
                                                "daily_sales", ingest),
         }
         for step in WRITE_STEPS:
-            steps[step]()
+            mark = f"{'dim_product' if step == 'dimensions' else step}/ingest={ingest}/_whole-{name}"
+            if name is None or not self._exists(mark):
+                steps[step]()
+                if name is not None:
+                    self._mark_whole(mark)
             if stop_after == step:
                 raise StopRequested(step)
         self._write(batches.withColumn("processed_at", F.current_timestamp()), "batches", ingest)
@@ -359,7 +393,7 @@ def warehouse_restart(spark: SparkSession, tables: str) -> DataFrame:
     """Stop a load after each write in turn, resume, and return the committed batch rows.
 
     Every attempt but the last stops after one more of the writes; each
-    resumed attempt reruns the uncommitted run over the same files.  The
+    resumed attempt goes on with the uncommitted run over the same files.  The
     result equals one uninterrupted load.
     """
     lake_ = WarehouseLake(spark, work_folder(spark, "warehouse-restart"))

@@ -56,6 +56,32 @@ def test_restart_after_any_write(spark, scratch, step):
     assert got == want
 
 
+def test_a_resumed_run_does_no_finished_work_again(spark, scratch, monkeypatch):
+    lines, cm, pm = frames(spark, ROWS, CUST, PROD)
+    whole, lake = WarehouseLake(spark, f"{scratch}/whole"), WarehouseLake(spark, f"{scratch}/restart")
+    whole.load(lines, cm, pm)
+    runs, writes, settle, write = [], [], wh.run_batches, lake._write
+    monkeypatch.setattr(wh, "run_batches", lambda *a: runs.append(1) or settle(*a))
+    monkeypatch.setattr(lake, "_write", lambda df, name, ingest: writes.append(name) or write(df, name, ingest))
+    for step in ("raw_events", "quarantine"):
+        with pytest.raises(StopRequested):
+            lake.load(lines, cm, pm, resume=True, stop_after=step)
+    lake.load(lines, cm, pm, resume=True)
+    assert len(runs) == 1 and len(writes) == len(set(writes)) == 7
+    assert _tables(lake) == _tables(whole)
+
+
+def test_a_stopped_run_over_other_lines_is_not_taken_up(spark, scratch):
+    lines, cm, pm = frames(spark, ROWS, CUST, PROD)
+    whole, lake = WarehouseLake(spark, f"{scratch}/whole"), WarehouseLake(spark, f"{scratch}/restart")
+    whole.load(lines, cm, pm)
+    for some in (lines, lines.filter("arrival <= 3")):
+        with pytest.raises(StopRequested):
+            lake.load(some, cm, pm, resume=True, stop_after="fact_orders")
+    lake.load(lines, cm, pm, resume=True)
+    assert _tables(lake) == _tables(whole)
+
+
 def test_reports_written(spark, scratch):
     lines, cm, pm = frames(spark, ROWS, CUST, PROD)
     lake = WarehouseLake(spark, f"{scratch}/lake")
