@@ -40,7 +40,8 @@ class PublishedTables:
         content, written = uuid.uuid4().hex, {}
         for name, table in tables.items():
             path = f"{self.root}/versions/{content}/{name}"
-            lake.write_layer(table(written) if callable(table) else table, path, (by or {}).get(name))
+            parted = {"by": by[name]} if by and name in by else {}
+            lake.write_layer(table(written) if callable(table) else table, path, **parted)
             written[name] = lake.read_layer(self.spark, path)
         return content, written
 
