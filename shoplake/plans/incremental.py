@@ -221,8 +221,8 @@ class WarehouseLake:
         if resume and done.last_ingest:
             seen = self._table("batches", BATCH_SCHEMA, done.ingests).select("source_file")
             lines = lines.join(seen, "source_file", "left_anti")
-        prior = wh.PriorState(self.known_ids("raw_events", done.ingests), self.known_ids("fact_orders", done.ingests),
-                              done.fact_rows, done.last_run_id)
+        prior = wh.PriorState() if not done.last_ingest else wh.PriorState(
+            self.known_ids("raw_events", done.ingests), self.known_ids("fact_orders", done.ingests), done.fact_rows, done.last_run_id)
         outcome, name = self._settle(lines, customer_master, product_master, prior, ingest, resume)
         batches = stored(outcome.batches, "batches")
         day = batches.agg(F.max("landing_date")).first()[0]

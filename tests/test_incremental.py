@@ -1,6 +1,7 @@
 """The writing job: replays add nothing, restarts lose nothing, split runs equal one run."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lines import REMOVE, customers, event, frames, landed, products
 from sequential_model import run_load
@@ -39,6 +40,16 @@ def test_load_matches_model_and_replay_inserts_nothing(spark, scratch):
     assert all(r["received"] == r["inserted"] + r["duplicates"] + r["rejected"] for r in history)
 
 
+def test_a_replay_settles_no_archived_event_again(spark, scratch, monkeypatch):
+    lines, cm, pm = frames(spark, ROWS, CUST, PROD)
+    lake, settled, settle = WarehouseLake(spark, f"{scratch}/lake"), [], wh.settle_batches
+    lake.load(lines, cm, pm)
+    archived = {r[0] for r in lake.raw_events().select("event_id").collect()}
+    monkeypatch.setattr(wh, "settle_batches", lambda shared: settled.extend(r["event_id"] for r in shared.collect()) or settle(shared))
+    lake.load(lines, cm, pm)
+    assert archived and not archived & set(settled)
+
+
 @pytest.mark.parametrize("step", WRITE_STEPS)
 def test_restart_after_any_write(spark, scratch, step):
     lines, cm, pm = frames(spark, ROWS, CUST, PROD)
