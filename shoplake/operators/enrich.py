@@ -40,10 +40,11 @@ def gold_sales(silver: DataFrame, customers: DataFrame, products: DataFrame) ->
     convert fails the query rather than becoming null.
     """
     c = customers.select("customer_id", "region", F.col("segment").alias("customer_segment"))
-    p = products.select("product_id", "category", F.col("unit_cost").alias("_cost_text"))
+    # A cost is converted once for each product; only one that an order needs can fail.
+    p = products.select("product_id", "category", F.col("unit_cost").alias("_cost_text"), F.trim("unit_cost").try_cast(MONEY).alias("_cost"))
     df = silver.join(c, "customer_id", "left").join(p, "product_id", "left")
     order_date = _strict(iso_date_prefix(F.col("event_time")), F.col("event_time"), NOT_A_DATE)
-    unit_cost = _strict(F.trim(F.col("_cost_text")).try_cast(MONEY), F.col("_cost_text"), NOT_A_COST)
+    unit_cost = _strict(F.col("_cost"), F.col("_cost_text"), NOT_A_COST)
     # The filter keeps the check in plans that never use the date.
     df = df.withColumn("order_date", order_date).where(F.col("event_time").isNull() | F.col("order_date").isNotNull())
     df = df.withColumn("unit_cost", unit_cost)

@@ -31,13 +31,31 @@ def _known(keys: DataFrame, key: str, flag: str) -> DataFrame:
     return keys.select(key).distinct().withColumn(flag, F.lit(True))
 
 
+# What the split needs to know of a line.
+LINE_COLUMNS = ("arrival", "landing_date", "parsed", "order_id", "event_id", "customer_id", "product_id", "event_time", "ingested_at", "status",
+                "has_order", "clean_revenue", "clean_quantity", "measure_reason", "no_customer", "no_product")
+
+
+def silver_lines(parsed: DataFrame) -> DataFrame:
+    """Add what Silver can say of a line by itself: its measures as Silver reads them and which of its members fail."""
+    has_order = F.col("order_id").isNotNull() & (F.col("order_id") != "")
+    return (parsed.withColumn("has_order", has_order).withColumn("clean_revenue", rules.silver_clean_revenue())
+            .withColumn("clean_quantity", rules.silver_clean_quantity()).withColumn("measure_reason", rules.silver_measure_reason())
+            .withColumn("no_customer", rules.absent("customer_id")).withColumn("no_product", rules.absent("product_id")))
+
+
 def silver_reason() -> F.Column:
     """The first failing Silver rule of a line with an order id, else null."""
-    customer = (F.when(rules.absent("customer_id"), rules.missing_field("customer_id"))
+    customer = (F.when(F.col("no_customer"), rules.missing_field("customer_id"))
                 .when(~F.coalesce(F.col("_customer_known"), F.lit(False)), rules.UNKNOWN_CUSTOMER))
-    product = (F.when(rules.absent("product_id"), rules.missing_field("product_id"))
+    product = (F.when(F.col("no_product"), rules.missing_field("product_id"))
                .when(~F.coalesce(F.col("_product_known"), F.lit(False)), rules.UNKNOWN_PRODUCT))
-    return F.coalesce(rules.silver_measure_reason(), customer, product)
+    return F.coalesce(F.col("measure_reason"), customer, product)
+
+
+def repeated_orders(lines: DataFrame) -> DataFrame:
+    """Order ids that more than one line has."""
+    return lines.filter("parsed and has_order").groupBy("order_id").agg(F.count("*").alias("_n"), F.min("arrival").alias("_first")).filter("_n > 1").drop("_n")
 
 
 def silver_split(parsed: DataFrame, customers: DataFrame, products: DataFrame) -> SilverSplit:
@@ -48,27 +66,33 @@ def silver_split(parsed: DataFrame, customers: DataFrame, products: DataFrame) -
     when adaptive execution measures it so, and no window sends one busy order
     id to a single task.
     """
-    lines = parsed.filter("parsed")
-    has_order = F.col("order_id").isNotNull() & (F.col("order_id") != "")
-    repeated = (lines.filter(has_order).groupBy("order_id")
-                .agg(F.count("*").alias("_n"), F.min("arrival").alias("_first"))
-                .filter("_n > 1").drop("_n"))
-    df = (lines.join(repeated, "order_id", "left")
+    lines = silver_lines(parsed)
+    df = judged(lines, repeated_orders(lines), customers, products)
+    rejected = (df.filter(~F.col("duplicate") & F.col("reason").isNotNull())
+                .select("arrival", "order_id", "reason", F.col("line").alias("payload")))
+    return SilverSplit(df, clean_rows(df), rejected)
+
+
+def judged(lines: DataFrame, first: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Parsed lines of :func:`silver_lines` with their reason and whether they are duplicates.
+
+    ``first`` has the arrival of the first line, ``_first``, for every order id that more than one line has.
+    """
+    df = (lines.filter("parsed").join(first, "order_id", "left")
           .join(_known(customers, "customer_id", "_customer_known"), "customer_id", "left")
           .join(_known(products, "product_id", "_product_known"), "product_id", "left"))
-    df = (df.withColumn("has_order", F.coalesce(has_order, F.lit(False)))
+    return (df.withColumn("has_order", F.coalesce("has_order", F.lit(False)))
             .withColumn("kept_arrival", F.when(F.col("has_order"), F.coalesce("_first", "arrival")))
             .withColumn("duplicate", F.col("has_order") & (F.col("arrival") > F.col("kept_arrival")))
             .withColumn("rule_reason", F.when(F.col("has_order"), silver_reason()))
             .withColumn("reason", F.when(~F.col("has_order"), rules.missing_field("order_id"))
                         .when(~F.col("duplicate"), F.col("rule_reason"))))
-    clean = (df.filter(F.col("has_order") & ~F.col("duplicate") & F.col("reason").isNull())
-             .select("arrival", "order_id", "event_id", "customer_id", "product_id", "event_time",
-                     "ingested_at", "status", rules.silver_clean_revenue().alias("revenue"),
-                     rules.silver_clean_quantity().alias("quantity")))
-    rejected = (df.filter(~F.col("duplicate") & F.col("reason").isNotNull())
-                .select("arrival", "order_id", "reason", F.col("line").alias("payload")))
-    return SilverSplit(df, clean, rejected)
+
+
+def clean_rows(df: DataFrame) -> DataFrame:
+    """The judged lines that Silver keeps."""
+    return (df.filter(F.col("has_order") & ~F.col("duplicate") & F.col("reason").isNull())
+            .withColumns({"revenue": F.col("clean_revenue"), "quantity": F.col("clean_quantity")}).select(*SILVER_COLUMNS))
 
 
 def silver_counts(parsed_all: DataFrame, split: SilverSplit) -> DataFrame:

@@ -16,7 +16,7 @@ from shoplake.operators.dimensions import current_customers, current_products
 from shoplake.operators.enrich import NOT_A_COST, NOT_A_DATE
 from shoplake.operators.enrich import gold_sales as _gold_sales
 from shoplake.operators.keyed import spread
-from shoplake.operators.silver import SILVER_COLUMNS, silver_split
+from shoplake.operators.silver import LINE_COLUMNS, SILVER_COLUMNS, SilverSplit, clean_rows, judged, repeated_orders, silver_lines, silver_split
 from shoplake.operators.silver import silver_counts as _silver_counts
 from shoplake.operators.silver import silver_lost_corrections as _lost
 from shoplake.session import stored, work_folder
@@ -35,14 +35,17 @@ VERSION_SCHEMA = ("refresh_date date, published boolean, failed_check string, li
 GOLD_BUILD = "gold build"
 
 
-def _parsed(spark: SparkSession, tables: str) -> DataFrame:
+def parsed_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The parsed lines, stored once: filters on parsed fields would otherwise repeat the parse."""
     return stored(parse_events(spread(T.event_lines(spark, tables), "arrival")), "bronze")
 
 
-def _split(spark: SparkSession, tables: str):
-    return silver_split(_parsed(spark, tables), current_customers(T.customer_master(spark, tables)),
-                        current_products(T.product_master(spark, tables)))
+def split_lines(parsed: DataFrame, customer_master: DataFrame, product_master: DataFrame) -> SilverSplit:
+    return silver_split(parsed, current_customers(customer_master), current_products(product_master))
+
+
+def _split(spark: SparkSession, tables: str) -> SilverSplit:
+    return split_lines(parsed_lines(spark, tables), T.customer_master(spark, tables), T.product_master(spark, tables))
 
 
 def silver_clean_orders(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,7 +57,7 @@ def silver_rejected_orders(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def silver_counts(spark: SparkSession, tables: str) -> DataFrame:
-    parsed = _parsed(spark, tables)
+    parsed = parsed_lines(spark, tables)
     split = silver_split(parsed, current_customers(T.customer_master(spark, tables)),
                          current_products(T.product_master(spark, tables)))
     return _silver_counts(parsed, split)
@@ -198,15 +201,21 @@ def refresh_at_deliveries(parsed: DataFrame, customer_master: DataFrame, product
     """Refresh Gold as of every delivery day and the last landing day; returns a VERSION_SCHEMA row for each.
 
     Each refresh sees only what had arrived by its day.  The days are as few as deliveries.
+    What a line says by itself, and which order ids come again at all, is found once for all refreshes.
     """
     spark = parsed.sparkSession
+    lines = stored(silver_lines(parsed).select(*LINE_COLUMNS), "silver-lines")
+    again = stored(repeated_orders(lines).select("order_id"), "repeated-order-ids")
+    again = stored(lines.filter("parsed").join(again, "order_id").select("order_id", "arrival", "landing_date"), "repeated-orders")
     deliveries = customer_master.select("delivery_date").union(product_master.select("delivery_date"))
-    days = deliveries.union(parsed.select(F.max("landing_date"))).filter("delivery_date is not null").distinct()
+    days = deliveries.union(lines.select(F.max("landing_date"))).filter("delivery_date is not null").distinct()
     gold, rows, live = PublishedTables(spark, f"{root}/gold"), [], (None,) * 4
     for day in sorted(r[0] for r in days.collect()):
         so_far = lambda master: master.filter(F.col("delivery_date") <= F.lit(day))
         customers, products = current_customers(so_far(customer_master)), current_products(so_far(product_master))
-        silver = silver_split(parsed.filter(F.col("landing_date") <= F.lit(day)), customers, products).clean.select(*SILVER_COLUMNS)
+        landed = lambda rows: rows.filter(F.col("landing_date") <= F.lit(day))
+        first = landed(again).groupBy("order_id").agg(F.min("arrival").alias("_first"))
+        silver = clean_rows(judged(landed(lines), first, customers, products))
         lake.write_layer(silver, f"{root}/silver/{day}")
         gate = publish_gold(lake.read_layer(spark, f"{root}/silver/{day}"), customers, products, gold, str(day))
         if gate["passed"]:
@@ -217,7 +226,8 @@ def refresh_at_deliveries(parsed: DataFrame, customer_master: DataFrame, product
 
 def gold_versioned_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """The outcome of every refresh, and what readers of Gold saw after it."""
-    rows = refresh_at_deliveries(_parsed(spark, tables), T.customer_master(spark, tables), T.product_master(spark, tables), work_folder(spark, "gold-versions"))
+    parsed = parse_events(spread(T.event_lines(spark, tables), "arrival"))
+    rows = refresh_at_deliveries(parsed, T.customer_master(spark, tables), T.product_master(spark, tables), work_folder(spark, "gold-versions"))
     return spark.createDataFrame(rows, VERSION_SCHEMA)
 
 

@@ -129,6 +129,16 @@ def test_readers_keep_the_last_good_version(spark, scratch, monkeypatch):
         assert gold.read("gold_sales").count() == 3 and gold.live()["label"] == str(day(9))
 
 
+def test_refreshes_share_what_lines_say_by_themselves(spark, scratch, monkeypatch):
+    """Made-up orders: the first comes again, with another revenue, after the first refresh."""
+    calls, values = [], medallion.silver_lines
+    monkeypatch.setattr(medallion, "silver_lines", lambda parsed: calls.append(1) or values(parsed))
+    again = _sale(3, order_id="O000000000001", revenue=999)
+    lines, cm, pm = frames(spark, landed([(0, [_sale(1)]), (2, [again, _sale(2)])]), customers(*SHOPPERS), [*products("P71"), *products("P71", day=1)])
+    rows = medallion.refresh_at_deliveries(parse_events(lines), cm, pm, f"{scratch}/lake")
+    assert [r[4] for r in rows] == [None, 1, 2] and rows[-1][5] < 999 and len(calls) == 1
+
+
 def test_gate_stops_on_lost_rows_and_marts_that_are_off(spark):
     _, _, split, c, p = _split(spark, [_sale(1), _sale(2, product_id="P70")])
     layers = medallion.build_gold(split.clean, c, p)
