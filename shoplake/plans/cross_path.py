@@ -20,8 +20,9 @@ def _both_paths(spark: SparkSession, tables: str) -> tuple[wh.LoadOutcome, Silve
 
 def path_divergence(spark: SparkSession, tables: str) -> DataFrame:
     """Order ids accepted by exactly one of the two paths."""
-    w = wq.warehouse_fact_orders(spark, tables).select("order_id", F.lit(True).alias("in_warehouse"))
-    s = medallion.silver_clean_orders(spark, tables).select("order_id", F.lit(True).alias("in_silver"))
+    load, split = _both_paths(spark, tables)
+    w = wh.fact_rows(load).select("order_id", F.lit(True).alias("in_warehouse"))
+    s = split.clean.select("order_id", F.lit(True).alias("in_silver"))
     both = w.join(s, "order_id", "full_outer").select(
         "order_id", F.coalesce("in_warehouse", F.lit(False)).alias("in_warehouse"),
         F.coalesce("in_silver", F.lit(False)).alias("in_silver"))
