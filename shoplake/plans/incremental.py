@@ -266,13 +266,13 @@ class WarehouseLake:
         """
         done = self.committed()
         failed = self.batches().groupBy("source_file").agg(F.bool_or("committed").alias("_ever")).filter("not _ever")
-        waiting = self.quarantine().filter(F.col("reason").isin(rules.UNKNOWN_CUSTOMER, rules.UNKNOWN_PRODUCT))
+        waiting = stored(self.quarantine().filter(F.col("reason").isin(rules.UNKNOWN_CUSTOMER, rules.UNKNOWN_PRODUCT)).select("arrival"), "waiting-lines")
         again = (lines.join(waiting.select("arrival", F.lit(QUARANTINED).alias("_waiting")), "arrival", "left")
                  .join(failed.select("source_file", F.lit(FAILED_BATCH).alias("_failed")), "source_file", "left")
                  .withColumn("origin", F.coalesce("_waiting", "_failed")).filter("origin is not null"))
         again = stored(again.select(*lines.columns, "origin"), "lines-again")
-        tried = wh.classify_lines(again.drop("origin"), customer_master, product_master, F.lit("9999-12-31").cast("date")).join(
-            again.select("arrival", "origin"), "arrival")
+        tried = stored(wh.classify_lines(again.drop("origin"), customer_master, product_master, F.lit("9999-12-31").cast("date")).join(
+            again.select("arrival", "origin"), "arrival"), "classified-again")
 
         new = (F.col("origin") == FAILED_BATCH) & F.col("archivable")
         first = tried.filter(new).groupBy("event_id").agg(F.min("arrival").alias("_first"))

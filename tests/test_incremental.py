@@ -161,3 +161,20 @@ def test_compaction_changes_files_alone(spark, scratch, monkeypatch):
     assert _tables(lake) == _tables(plain)
     assert {r["files_after"] for r in lake.compact().collect()} == {1} and _tables(lake) == _tables(plain)
     assert lake.compact().filter("files_before <> files_after").isEmpty()
+
+
+def test_repair_classifies_each_line_once(spark, scratch, monkeypatch):
+    """The made-up customer C2 is delivered after both of its events."""
+    rows = landed([(0, [event(1), event(2, customer_id="C2")]), (1, [event(3, customer_id="C2")])])
+    lines, cm, pm = frames(spark, rows, CUST + customers("C2", day=5), PROD)
+    lake, classify, seen = WarehouseLake(spark, f"{scratch}/lake"), wh.classify_lines, spark.sparkContext.accumulator(0)
+    lake.load(lines, cm, pm)
+
+    def note(arrival):
+        seen.add(1)
+        return arrival
+
+    counted = F.udf(note, "bigint").asNondeterministic()
+    monkeypatch.setattr(wh, "classify_lines", lambda *a: classify(*a).withColumn("arrival", counted("arrival")))
+    assert {r["outcome"] for r in lake.repair(lines, cm, pm).collect()} == {"inserted"}
+    assert seen.value == 2
