@@ -33,7 +33,7 @@ class DailySales:
         Only the days that the load touches are read and written.  A load that was
         refreshed before, or partly so, adds nothing twice.
         """
-        orders = stored(wh.fact_rows(load).join(load.lines.select("arrival", "source_file"), "arrival"), "accepted-orders")
+        orders = stored(wh.fact_rows(load, "source_file"), "accepted-orders")
         days = stored(orders.select("order_date").distinct(), "touched-days")
         before = self.fact.read(days)
         new = orders.join(before.select("event_id"), "event_id", "left_anti")

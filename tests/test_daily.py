@@ -82,3 +82,10 @@ def test_a_stop_before_the_manifest_changes_nothing(spark, scratch):
     assert {tuple(r) for r in table.read().collect()} == {(1, 1), (2, 2)}
     table.replace(rows((3, 1)), rows((0, 1), (0, 2)))
     assert {tuple(r) for r in table.read().collect()} == {(3, 1)}
+
+
+def test_accepted_orders_bring_their_file_along(spark):
+    """The daily log needs each order's file, and no second look at all lines for it."""
+    lines, cm, pm = frames(spark, landed([(0, [event(1)]), (1, [event(2)])]), customers("C000000001"), products("P00001"))
+    rows = wh.fact_rows(wh.run_batches(lines, cm, pm), "source_file").collect()
+    assert {r["event_id"][-1]: r["source_file"][-9:-6] for r in rows} == {"1": "000", "2": "001"}
