@@ -65,16 +65,18 @@ def corrections(load: wh.LoadOutcome, fact: DataFrame, closings: Column | None =
     """
     kept = F.col("committed") & F.col("archived")
     # The few valid lines that are not archived themselves look for their event's archived line.
-    late = load.lines.filter(F.col("acceptable") & ~kept)
+    # Once stored, they are known to be few, and pick their rows from the archive and the fact where these are read.
+    late = stored(load.lines.filter(F.col("acceptable") & ~kept), "late-lines")
+    wanted = lambda rows, by, key: rows.join(by.select(key), key, "left_semi")
     closing, landed = [], []
     if closings is not None:
         late, closing, landed = late.withColumn("closing", F.explode(closings)), ["closing"], [F.col("landing_date").alias("_held_since")]
     archived = load.lines.filter(kept).select("event_id", F.col("arrival").alias("_archived"))
-    found = late.join(archived, "event_id").filter("arrival > _archived").select("arrival", *closing, *wh.FACT_COLUMNS)
-    found = latest_per_key(found, ["event_id", *closing], ["arrival"])
+    found = late.join(wanted(archived, late, "event_id"), "event_id").filter("arrival > _archived").select("arrival", *closing, *wh.FACT_COLUMNS)
+    found = stored(latest_per_key(found, ["event_id", *closing], ["arrival"]), "last-lines")
     first = found.groupBy("order_id", *closing).agg(F.min("arrival").alias("_first"))
-    holders = fact.select("order_id", F.col("event_id").alias("_holder"), *landed)
-    old = fact.select("event_id", F.struct(*wh.FACT_COLUMNS).alias("_old"))
+    holders = wanted(fact, found, "order_id").select("order_id", F.col("event_id").alias("_holder"), *landed)
+    old = wanted(fact, found, "event_id").select("event_id", F.struct(*wh.FACT_COLUMNS).alias("_old"))
     unheld = F.col("_holder").isNull() | (F.col("_holder") == F.col("event_id"))
     if closings is not None:
         unheld = unheld | (F.col("_held_since") > F.col("closing"))
