@@ -183,24 +183,21 @@ class WarehouseLake:
 
     def _settle(self, lines: DataFrame, customer_master: DataFrame, product_master: DataFrame, prior: wh.PriorState,
                 ingest: int, resume: bool) -> tuple[wh.LoadOutcome, str | None]:
-        """The outcome of a run with its fates stored, and the name of its input if the run can be resumed.
+        """The outcome of a run, and the name of its input if the run can be resumed; then its fates are stored.
 
         The name is a digest of all rows, so fates of another input are never taken up.
         """
         if not resume:
-            outcome = wh.run_batches(lines, customer_master, product_master, prior)
-            outcome.lines, name = stored(outcome.lines, "fates"), None
-        else:
-            digest = lambda df: df.select(F.xxhash64(*df.columns).alias("a"), F.hash(*df.columns).alias("b")).agg(
-                F.concat_ws("-", F.count("*"), F.sum(F.col("a").cast("decimal(38,0)")), F.sum(F.col("b").cast("bigint"))).alias("digest"))
-            parts = [digest(df).first()[0] for df in (lines, customer_master, product_master)]
-            name = hashlib.sha256(" ".join(parts).encode()).hexdigest()
-            place = f"settled/ingest={ingest}/{name}"
-            if not self._exists(f"{place}/_SUCCESS"):
-                lake.write_layer(wh.run_batches(lines, customer_master, product_master, prior).lines, f"{self.root}/{place}")
-            outcome = wh.LoadOutcome(lines, lake.read_layer(self.spark, f"{self.root}/{place}"), None)
-        outcome.batches = wh.batch_rows(outcome.lines, prior)
-        return outcome, name
+            return wh.run_batches(lines, customer_master, product_master, prior, True), None
+        digest = lambda df: df.select(F.xxhash64(*df.columns).alias("a"), F.hash(*df.columns).alias("b")).agg(
+            F.concat_ws("-", F.count("*"), F.sum(F.col("a").cast("decimal(38,0)")), F.sum(F.col("b").cast("bigint"))).alias("digest"))
+        parts = [digest(df).first()[0] for df in (lines, customer_master, product_master)]
+        name = hashlib.sha256(" ".join(parts).encode()).hexdigest()
+        place = f"settled/ingest={ingest}/{name}"
+        if not self._exists(f"{place}/_SUCCESS"):
+            lake.write_layer(wh.run_batches(lines, customer_master, product_master, prior, True).lines, f"{self.root}/{place}")
+        fates = lake.read_layer(self.spark, f"{self.root}/{place}")
+        return wh.LoadOutcome(lines, fates, wh.batch_rows(fates, prior)), name
 
     def _mark_whole(self, mark: str) -> None:
         """Leave an empty file beside a table's files; readers pass over its name, and writing the table again removes it."""
@@ -231,10 +228,11 @@ class WarehouseLake:
         steps = {
             "dimensions": lambda: self._write_dimensions(customer_master, product_master, done.last_landing,
                                                          day, ingest),
-            "raw_events": lambda: self._write(wh.archive_rows(outcome), "raw_events", ingest),
+            # Rebalanced, a small load leaves one file and not one for each task.
+            "raw_events": lambda: self._write(wh.archive_rows(outcome).hint("rebalance"), "raw_events", ingest),
             "fact_orders": lambda: self._write(wh.fact_rows(outcome), "fact_orders", ingest),
-            "quarantine": lambda: self._write(wh.reject_rows(outcome), "quarantine", ingest),
-            "daily_sales": lambda: self._write(marts.daily_partials(wh.fact_rows(outcome)),
+            "quarantine": lambda: self._write(wh.reject_rows(outcome).hint("rebalance"), "quarantine", ingest),
+            "daily_sales": lambda: self._write(marts.daily_partials(self._recent("fact_orders", FACT_SCHEMA, [ingest], 0)),
                                                "daily_sales", ingest),
         }
         for step in WRITE_STEPS:
@@ -339,9 +337,11 @@ class WarehouseLake:
                     rows = latest_per_key(rows, key, ["arrival"]).select(*rows.columns)
                 merged[name] = rows.repartitionByRange(max(1, min(files, -(-size // file_bytes))), key).sortWithinPartitions(key)
             shards = max(1, -(-self.raw_events().count() // ids_per_shard))
-            ids = lambda name, key: lambda written: written[name].select(key, _shard(F.col(key), shards).alias("shard")).repartition("shard")
-            merged |= {f"{name}_ids": ids(name, TABLES[name][1]) for name in ("raw_events", "fact_orders")}
-            content, _ = self.merged.write(merged, {"raw_events_ids": "shard", "fact_orders_ids": "shard"})
+            for name in ("raw_events", "fact_orders"):
+                schema, key = TABLES[name]
+                merged[f"{name}_ids"] = self._table(name, schema, done.ingests).select(key, _shard(F.col(key), shards).alias("shard")).repartition("shard")
+            # A table has few files and so few tasks; together the tables keep a cluster busy.
+            content, _ = self.merged.write(merged, {"raw_events_ids": "shard", "fact_orders_ids": "shard"}, at_once=len(merged))
             self.merged.switch(content, f"{done.last_ingest} {shards}")
         seen = {"fact_orders": ("fact_orders", self.fact_orders()), "raw_events": ("raw_events", self.raw_events()),
                 "rejected_events": ("quarantine", self.quarantine()), "pipeline_runs": ("batches", self.run_history())}

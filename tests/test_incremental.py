@@ -1,12 +1,15 @@
 """The writing job: replays add nothing, restarts lose nothing, split runs equal one run."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
 from lines import REMOVE, customers, event, frames, landed, products
 from sequential_model import run_load
 from shoplake.plans import warehouse as wh
-from shoplake.plans.incremental import WRITE_STEPS, StopRequested, WarehouseLake
+from shoplake.plans.incremental import TABLES, WRITE_STEPS, StopRequested, WarehouseLake
+from shoplake.sources import published
 
 ROWS = landed([
     (0, [event(1), event(2, revenue=-20), "not json"]),
@@ -163,6 +166,37 @@ def test_compaction_changes_files_alone(spark, scratch, monkeypatch):
     assert lake.compact().filter("files_before <> files_after").isEmpty()
 
 
+def test_a_load_reads_each_line_once(spark, scratch):
+    lines, cm, pm = frames(spark, ROWS, CUST, PROD)
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(line):
+        seen.add(1)
+        return line
+
+    lake = WarehouseLake(spark, f"{scratch}/lake")
+    lake.load(lines.withColumn("line", F.udf(note, "string").asNondeterministic()("line")), cm, pm)
+    assert seen.value == len(ROWS)
+    _, raw, quarantine = _tables(lake)
+    text = {r["line"] for r in ROWS}
+    assert raw and quarantine and {r[1] for r in raw} | {r[2] for r in quarantine} <= text
+
+
+def test_compaction_writes_its_tables_side_by_side(spark, scratch, monkeypatch):
+    lines, cm, pm = frames(spark, ROWS, CUST, PROD)
+    lake, write = WarehouseLake(spark, f"{scratch}/lake"), published.lake.write_layer
+    lake.load(lines, cm, pm)
+    before, together = _tables(lake), threading.Barrier(len(TABLES) + 2, timeout=60)  # with the two lists of ids
+
+    def meet(*args, **named):
+        together.wait()
+        write(*args, **named)
+
+    monkeypatch.setattr(published.lake, "write_layer", meet)
+    lake.compact()
+    assert lake.merged.live() and _tables(lake) == before
+
+
 def test_repair_classifies_each_line_once(spark, scratch, monkeypatch):
     """The made-up customer C2 is delivered after both of its events."""
     rows = landed([(0, [event(1), event(2, customer_id="C2")]), (1, [event(3, customer_id="C2")])])
